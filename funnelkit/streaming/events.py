@@ -2,30 +2,38 @@
 
 Rows are parsed and filtered by the batch rules of ``clean_events`` as they
 arrive.  A row equal in (user, raw type, parsed time) to one already kept is
-dropped however late it comes; within a micro-batch the smallest event id wins.
-The remembered keys live in the state store, partitioned by key across the
-cluster, so each micro-batch costs a lookup per key rather than a scan of the
-clean table.
+dropped however late it comes, and within a micro-batch the smallest event id
+wins, exactly as in the batch cleaner.
+
+Each micro-batch runs as a batch job (``foreachBatch``):
+
+1. keep-first dedup inside the batch (a map-side combined aggregation);
+2. anti-join against the keys already in the clean table.  The table is
+   partitioned by event date, and the key contains the event time, so only the
+   dates present in the batch are read (dynamic partition pruning through a
+   semi-join on the batch's dates) — the cost follows the batch, not the history;
+3. append the survivors under a ``batch_id`` partition with dynamic overwrite,
+   so a batch replayed after a failure replaces its own partial output.
+
+Rows of batch ids at or above the current one are ignored in step 2, which
+makes the replay see the same history as the first attempt.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from funnelkit.operators.cleaning import EVENT_KEY, VALID_EVENT_TYPES
 from funnelkit.functions.numeric import null_below_zero
 from funnelkit.functions.parsing import parse_timestamp
+from funnelkit.operators.cleaning import EVENT_KEY, VALID_EVENT_TYPES, dedup_keep_first
 from funnelkit.session import run_folder
 from funnelkit.streaming.common import run_to_end, stream_raw
 
 CLEAN_EVENT_COLUMNS = ["event_id", "user_id", "event_type", "event_time", "event_value"]
-CLEAN_EVENT_SCHEMA = ("event_id long, user_id long, event_type string, event_time timestamp_ntz, "
-                      "event_value double")
+STORED_EVENT_SCHEMA = ("event_id long, user_id long, event_type string, event_time timestamp_ntz, "
+                       "event_value double, batch_id long, event_date date")
 
 
 def clean_event_rows(raw: DataFrame) -> DataFrame:
@@ -38,44 +46,59 @@ def clean_event_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def _first_delivery(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the smallest-id row of a key the first time the key is seen; remember the key."""
-    rows = [b for b in batches if len(b)]
-    if state.exists or not rows:
-        return
-    group = pd.concat(rows, ignore_index=True)
-    state.update((True,))
-    yield group.loc[[group["event_id"].idxmin()], CLEAN_EVENT_COLUMNS]
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """A table written by a streaming job so far, or None before its first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
+def append_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write one micro-batch's rows, replacing only the partitions this batch writes."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
 
 
-def first_deliveries(clean_rows: DataFrame) -> DataFrame:
-    """Keep the first delivery of each (user, type, time) across the whole stream."""
-    return clean_rows.groupBy(*EVENT_KEY).applyInPandasWithState(
-        _first_delivery, CLEAN_EVENT_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+def new_clean_events(batch: DataFrame, history: DataFrame | None, batch_id: int) -> DataFrame:
+    """Rows of one raw batch that the clean table does not hold yet."""
+    winners = dedup_keep_first(clean_event_rows(batch), list(EVENT_KEY), "event_id") \
+        .withColumn("event_date", F.to_date("event_time"))
+    if history is None:
+        return winners
+    days = winners.select("event_date").distinct()
+    seen = history.where(F.col("batch_id") < batch_id).join(days, "event_date", "left_semi") \
+        .select(*[F.col(k).alias(f"_seen_{k}") for k in EVENT_KEY])
+    match = [winners[k].eqNullSafe(seen[f"_seen_{k}"]) for k in EVENT_KEY]
+    return winners.join(seen, match, "left_anti")
 
 
 def start_event_cleaning(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                          max_files_per_trigger: int | None = None):
-    """Start the cleaning stream; clean rows are appended to ``<out_dir>/events``.
+    """Start the cleaning stream; clean rows are appended to ``<out_dir>/events``."""
+    table = f"{out_dir}/events"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        history = read_stored(batch.sparkSession, table, STORED_EVENT_SCHEMA)
+        new = new_clean_events(batch, history, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_batch(new, table, ["batch_id", "event_date"])
 
-    The file sink commits each micro-batch atomically through its metadata log
-    and the checkpoint records progress, so a restart resumes where it stopped.
-    """
     raw = stream_raw(spark, source_dir, "app_events", pattern, max_files_per_trigger)
-    return (
-        first_deliveries(clean_event_rows(raw)).writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/events")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/events")
-    )
+    return (raw.writeStream.foreachBatch(process)
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/events")
+            .trigger(availableNow=True)
+            .start())
+
+
+def read_clean_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(STORED_EVENT_SCHEMA).parquet(f"{out_dir}/events").select(*CLEAN_EVENT_COLUMNS)
 
 
 def clean_event_stream(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available, then return the clean event table."""
     run_to_end(start_event_cleaning(spark, source_dir, out_dir, pattern, max_files_per_trigger))
-    return spark.read.parquet(f"{out_dir}/events")
+    return read_clean_events(spark, out_dir)
 
 
 def events_stream_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:

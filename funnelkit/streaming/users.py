@@ -1,73 +1,82 @@
 """Incremental merge of user-export batches into the clean user table.
 
 The first row seen for a user id (smallest ``load_seq``) decides: if its signup
-date parses, the cleaned row is inserted; if not, the user is remembered as
-rejected and later rows for the id are ignored.  Decisions live in the state
-store keyed by user id, so each batch costs a lookup per user it mentions.
+date parses, the cleaned user is inserted; if not, the user is recorded as
+rejected and later rows for that id are ignored.  Every decision is written to
+one decision table (cleaned columns plus ``accepted``); the clean user table is
+its accepted rows.
+
+Each micro-batch (``foreachBatch``) keeps the first row per id inside the batch,
+anti-joins the ids decided by earlier batches — the same work a MERGE on the
+key does — and writes its decisions under its own ``batch_id`` partition with
+dynamic overwrite, so a replayed batch replaces its partial output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from funnelkit.operators.cleaning import DEVICE_ALIASES, dedup_keep_first
 from funnelkit.functions.parsing import parse_decimal, parse_timestamp, strip_spaces
-from funnelkit.operators.cleaning import DEVICE_ALIASES
 from funnelkit.session import run_folder
 from funnelkit.streaming.common import run_to_end, stream_raw
+from funnelkit.streaming.events import append_batch, read_stored
 
 CLEAN_USER_COLUMNS = ["user_id", "signup_date", "country", "device", "traffic_source", "age", "plan_type"]
-CLEAN_USER_SCHEMA = ("user_id long, signup_date timestamp_ntz, country string, device string, "
-                     "traffic_source string, age double, plan_type string")
+DECISION_SCHEMA = ("user_id long, signup_date timestamp_ntz, country string, device string, "
+                   "traffic_source string, age double, plan_type string, accepted boolean, batch_id long")
 
 
 def clean_user_rows(raw: DataFrame) -> DataFrame:
-    """Per-row user cleaning; the keep-first decision is left to the stateful step."""
+    """Per-row user cleaning plus the ``accepted`` decision of that row."""
     device = F.lower(strip_spaces("device"))
     for alias, canonical in DEVICE_ALIASES.items():
         device = F.when(device == alias, F.lit(canonical)).otherwise(device)
+    signup = parse_timestamp("signup_date")
     return raw.select(
-        "user_id", parse_timestamp("signup_date").alias("signup_date"),
+        "user_id", signup.alias("signup_date"),
         F.upper(strip_spaces("country")).alias("country"), device.alias("device"), "traffic_source",
         parse_decimal("age").alias("age"), F.coalesce(F.col("plan_type"), F.lit("unknown")).alias("plan_type"),
-        "load_seq",
+        signup.isNotNull().alias("accepted"),
     )
 
 
-def _decide_first_row(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """On a user's first batch: insert the earliest row if its date parsed; remember the decision."""
-    rows = [b for b in batches if len(b)]
-    if state.exists or not rows:
-        return
-    group = pd.concat(rows, ignore_index=True)
-    first = group.loc[[group["load_seq"].idxmin()]]
-    accepted = bool(first["signup_date"].notna().iloc[0])
-    state.update((accepted,))
-    if accepted:
-        yield first[CLEAN_USER_COLUMNS]
+def new_decisions(batch: DataFrame, history: DataFrame | None, batch_id: int) -> DataFrame:
+    """Decisions for the ids of one batch that no earlier batch has decided."""
+    firsts = dedup_keep_first(batch, ["user_id"], "load_seq")
+    if history is not None:
+        decided = history.where(F.col("batch_id") < batch_id).select(F.col("user_id").alias("_decided"))
+        firsts = firsts.join(decided, firsts["user_id"].eqNullSafe(decided["_decided"]), "left_anti")
+    return clean_user_rows(firsts)
 
 
 def start_user_merge(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                      max_files_per_trigger: int | None = None):
+    table = f"{out_dir}/user_decisions"
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        history = read_stored(batch.sparkSession, table, DECISION_SCHEMA)
+        decisions = new_decisions(batch, history, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        append_batch(decisions, table, ["batch_id"])
+
     raw = stream_raw(spark, source_dir, "app_users", pattern, max_files_per_trigger)
-    decided = clean_user_rows(raw).groupBy("user_id").applyInPandasWithState(
-        _decide_first_row, CLEAN_USER_SCHEMA, "accepted boolean", "append", GroupStateTimeout.NoTimeout)
-    return (decided.writeStream.format("parquet")
+    return (raw.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{out_dir}/_checkpoints/users")
-            .outputMode("append")
             .trigger(availableNow=True)
-            .start(f"{out_dir}/users"))
+            .start())
+
+
+def read_merged_users(spark: SparkSession, out_dir: str) -> DataFrame:
+    decisions = spark.read.schema(DECISION_SCHEMA).parquet(f"{out_dir}/user_decisions")
+    return decisions.where("accepted").select(*CLEAN_USER_COLUMNS)
 
 
 def user_merge_stream(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every available batch, then return the clean user table."""
     run_to_end(start_user_merge(spark, source_dir, out_dir, pattern, max_files_per_trigger))
-    return spark.read.parquet(f"{out_dir}/users")
+    return read_merged_users(spark, out_dir)
 
 
 def users_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
