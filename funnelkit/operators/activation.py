@@ -14,8 +14,8 @@ with millions of sessions and anchors that is quadratic in one task.  Instead:
    their earliest and latest time — a map-side combined aggregation;
 2. each bucket summary is copied to the next ``max_units`` buckets (a fixed,
    small fan-out) and equi-joined to sessions on (user, bucket);
-3. from the summaries a session sees, the smallest window (in units) that
-   makes it early follows exactly: an anchor in the session's own bucket and
+3. from the summaries a session sees, the smallest window (in units, up to
+   ``max_units``) that makes it early follows exactly: an anchor in the session's own bucket and
    not after it is within one unit; an anchor k buckets earlier is within k
    units when the latest anchor of that bucket is, and within k + 1 units
    otherwise.
@@ -53,11 +53,12 @@ def _bucket(x: Column, width: int) -> Column:
 
 def session_window_units(events: DataFrame, sessions: DataFrame, unit_seconds: int, max_units: int,
                          anchor_type: str = ANCHOR_EVENT) -> DataFrame:
-    """Per (user, session): the smallest d in 1..max_units+1 such that the session starts
+    """Per (user, session): the smallest d in 1..max_units such that the session starts
     within d * unit_seconds after some anchor event of its user.
 
-    Sessions with no anchor within ``max_units + 1`` units are absent.  A session
-    is early for a window of n units exactly when its ``units`` is at most n.
+    Sessions with no anchor within ``max_units`` units are absent.  A session is
+    early for a window of n units (n <= max_units) exactly when its ``units`` is
+    at most n.
     """
     width = int(unit_seconds) * 1_000_000
     anchors = (
@@ -81,7 +82,7 @@ def session_window_units(events: DataFrame, sessions: DataFrame, unit_seconds: i
     units = F.when(k == 0, F.when(F.col("_a_min") <= s, F.lit(1))).otherwise(
         F.when(F.col("_a_max") >= s - k * F.lit(width), k).otherwise(k + 1))
     matched = starts.join(spread, ["user_id", "_b"]).select("user_id", "session_id", units.alias("units"))
-    return matched.where(F.col("units").isNotNull()).groupBy("user_id", "session_id").agg(
+    return matched.where(F.col("units") <= int(max_units)).groupBy("user_id", "session_id").agg(
         F.min("units").cast("int").alias("units"))
 
 

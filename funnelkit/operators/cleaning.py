@@ -8,8 +8,8 @@ one scan with at most one shuffle each:
   aggregation with map-side partial merge, rather than a sorted window, so a
   key that holds a third of the rows is combined inside each map task before
   it is shuffled;
-* the median fill is a one-row aggregate joined back with a broadcast of that
-  single row (its size is fixed at one row whatever the data size).
+* the median fill is a scalar subquery: Spark computes the medians once and
+  inlines the single resulting value into the projection, so no join is needed.
 """
 
 from __future__ import annotations
@@ -112,13 +112,12 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill NULLs with the exact median of the column over all rows of ``df``.
 
-    The medians form a one-row DataFrame that is broadcast to every task; a
-    column with no values stays NULL.
+    All medians come from one scalar subquery (a single struct value) that
+    Spark evaluates once and inlines; a column with no values stays NULL.
     """
-    medians = column_medians(df, cols).select(*[F.col(c).alias(f"_median_{c}") for c in cols])
-    filled = df.crossJoin(F.broadcast(medians))
-    return filled.select(*[
-        F.coalesce(F.col(c), F.col(f"_median_{c}")).alias(c) if c in cols else F.col(c)
+    medians = column_medians(df, cols).select(F.struct(*cols).alias("m")).scalar()
+    return df.select(*[
+        F.coalesce(F.col(c), medians.getField(c)).alias(c) if c in cols else F.col(c)
         for c in df.columns
     ])
 

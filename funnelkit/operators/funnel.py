@@ -130,13 +130,12 @@ def funnel_conversion_rates(events: DataFrame, payments: DataFrame,
     """
     wide = funnel_counts_wide(events, WIDE_FUNNEL[:3])
     active = events.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    payers = active.join(paid_users_ledger(payments, statuses), "user_id", "left_semi").agg(
-        F.count("*").alias("payment"))
-    return wide.crossJoin(payers).select(
-        "signup", "onboarding", "trial", "payment",
+    payers = active.join(paid_users_ledger(payments, statuses), "user_id", "left_semi").agg(F.count("*")).scalar()
+    return wide.select(
+        "signup", "onboarding", "trial", payers.alias("payment"),
         ratio("onboarding", "signup").alias("signup_to_onboarding"),
         ratio("trial", "onboarding").alias("onboarding_to_trial"),
-        ratio("payment", "trial").alias("trial_to_payment"),
+        ratio(payers, F.col("trial")).alias("trial_to_payment"),
     )
 
 

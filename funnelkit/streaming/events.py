@@ -9,9 +9,10 @@ Each micro-batch runs as a batch job (``foreachBatch``):
 
 1. keep-first dedup inside the batch (a map-side combined aggregation);
 2. anti-join against the keys already in the clean table.  The table is
-   partitioned by event date, and the key contains the event time, so only the
-   dates present in the batch are read (dynamic partition pruning through a
-   semi-join on the batch's dates) — the cost follows the batch, not the history;
+   partitioned by the month of the event time, and the key contains the event
+   time, so only the months present in the batch are read (partition pruning
+   through a semi-join on the batch's months) — the cost follows the batch and
+   its months, not the whole history;
 3. append the survivors under a ``batch_id`` partition with dynamic overwrite,
    so a batch replayed after a failure replaces its own partial output.
 
@@ -33,7 +34,7 @@ from funnelkit.streaming.common import run_to_end, stream_raw
 
 CLEAN_EVENT_COLUMNS = ["event_id", "user_id", "event_type", "event_time", "event_value"]
 STORED_EVENT_SCHEMA = ("event_id long, user_id long, event_type string, event_time timestamp_ntz, "
-                       "event_value double, batch_id long, event_date date")
+                       "event_value double, batch_id long, event_month date")
 
 
 def clean_event_rows(raw: DataFrame) -> DataFrame:
@@ -63,11 +64,11 @@ def append_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
 def new_clean_events(batch: DataFrame, history: DataFrame | None, batch_id: int) -> DataFrame:
     """Rows of one raw batch that the clean table does not hold yet."""
     winners = dedup_keep_first(clean_event_rows(batch), list(EVENT_KEY), "event_id") \
-        .withColumn("event_date", F.to_date("event_time"))
+        .withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
     if history is None:
         return winners
-    days = winners.select("event_date").distinct()
-    seen = history.where(F.col("batch_id") < batch_id).join(days, "event_date", "left_semi") \
+    months = winners.select("event_month").distinct()
+    seen = history.where(F.col("batch_id") < batch_id).join(months, "event_month", "left_semi") \
         .select(*[F.col(k).alias(f"_seen_{k}") for k in EVENT_KEY])
     match = [winners[k].eqNullSafe(seen[f"_seen_{k}"]) for k in EVENT_KEY]
     return winners.join(seen, match, "left_anti")
@@ -81,7 +82,7 @@ def start_event_cleaning(spark: SparkSession, source_dir: str, out_dir: str, pat
     def process(batch: DataFrame, batch_id: int) -> None:
         history = read_stored(batch.sparkSession, table, STORED_EVENT_SCHEMA)
         new = new_clean_events(batch, history, batch_id).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        append_batch(new, table, ["batch_id", "event_date"])
+        append_batch(new, table, ["batch_id", "event_month"])
 
     raw = stream_raw(spark, source_dir, "app_events", pattern, max_files_per_trigger)
     return (raw.writeStream.foreachBatch(process)
