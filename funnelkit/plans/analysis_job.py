@@ -1,8 +1,9 @@
 """The analysis job: clean tables in, every report stacked in one long result.
 
 Rows are (report, key, metric, value) with the value as double and NULLs kept.
-All reports share one event-paid cohort DataFrame, so Spark plans its shuffle
-once and reuses it across the union.
+All reports share one event-paid cohort.  Given a work folder, the cohort is
+written there once and every report reads that table; without one, the reports
+share a single cohort plan.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from funnelkit.operators import activation, behavior, funnel, revenue, segments
 from funnelkit.plans.cleaned import CleanTables
 from funnelkit.plans.cleaning_job import clean_tables
 from funnelkit.session import run_folder
+from funnelkit.sources.tables import table_path, write_table
 
 
 def stack_report(df: DataFrame, report: str, key: str | None, metrics: Sequence[str]) -> DataFrame:
@@ -26,10 +28,13 @@ def stack_report(df: DataFrame, report: str, key: str | None, metrics: Sequence[
     return wide.unpivot(["report", "key"], list(metrics), "metric", "value")
 
 
-def analyze(spark: SparkSession, clean_dir: str) -> DataFrame:
+def analyze(spark: SparkSession, clean_dir: str, work_dir: str | None = None) -> DataFrame:
     """Funnel, segment, behaviour, activation and revenue reports over the clean tables of ``clean_dir``."""
     t = CleanTables(spark, clean_dir, already_clean=True)
     paid = t.paid_events
+    if work_dir:
+        write_table(paid, work_dir, "paid_users_events")
+        paid = spark.read.schema("user_id long").parquet(table_path(work_dir, "paid_users_events"))
     seg_metrics = ["total", "converted", "conv_rate", "cac_proxy"]
     parts = [
         stack_report(funnel.funnel_stages(t.events), "funnel", "stage", ["users", "pct_of_signup", "dropoff_pct"]),
@@ -56,4 +61,4 @@ def funnel_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ``data_dir`` into a new run folder, then analyse the written clean tables."""
     out_dir = run_folder(spark, "analysis")
     clean_tables(spark, data_dir, out_dir)
-    return analyze(spark, out_dir)
+    return analyze(spark, out_dir, out_dir)

@@ -24,16 +24,21 @@ def _null_tokens(df: DataFrame, tokens) -> DataFrame:
 
 def csv_scan_inferred(spark: SparkSession, path: str, null_tokens=MISSING_TOKENS) -> DataFrame:
     """Read a CSV with a header and inferred types (costs one extra pass over the file)."""
-    df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=False)
+    df = spark.read.csv(path, header=True, inferSchema=True, escape='"', multiLine=False,
+                        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return _null_tokens(df, null_tokens) if null_tokens else df
 
 
 def csv_scan_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV with a header against a declared schema; unparseable values become NULL."""
     return spark.read.csv(path, schema=schema, header=True, enforceSchema=False, escape='"',
-                          mode="PERMISSIVE")
+                          mode="PERMISSIVE", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, replacing earlier output (a folder of parts)."""
-    df.write.csv(path, mode="overwrite", header=True, escape='"')
+    """Write a table as CSV with a header, replacing earlier output (a folder of parts).
+
+    Outer white space is kept: raw exports are written as they are.
+    """
+    df.write.csv(path, mode="overwrite", header=True, escape='"',
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
