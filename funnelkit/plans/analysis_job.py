@@ -28,29 +28,40 @@ def stack_report(df: DataFrame, report: str, key: str | None, metrics: Sequence[
     return wide.unpivot(["report", "key"], list(metrics), "metric", "value")
 
 
-def analyze(spark: SparkSession, clean_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Funnel, segment, behaviour, activation and revenue reports over the clean tables of ``clean_dir``."""
+# Report name -> (key column or None, numeric columns stacked as metrics).
+REPORT_LAYOUT = {
+    "funnel": ("stage", ["users", "pct_of_signup", "dropoff_pct"]),
+    **{f"segment_{by}": (by, ["total", "converted", "conv_rate", "cac_proxy"])
+       for by in segments.SEGMENT_DIMENSIONS},
+    "behavior": ("converted", ["avg_sessions", "avg_duration_sec", "avg_pages"]),
+    "activation": (None, ["non_activated_cr", "activated_cr", "lift"]),
+    "revenue": (None, ["orphan_payments", "events_without_records", "failed_payment_attempts", "total_revenue"]),
+    "revenue_by_source": ("traffic_source", ["revenue", "payment_count", "avg_ticket"]),
+}
+
+
+def analysis_reports(spark: SparkSession, clean_dir: str, work_dir: str | None = None) -> dict[str, DataFrame]:
+    """Each report of the analysis as its own DataFrame, all sharing one event-paid cohort."""
     t = CleanTables(spark, clean_dir, already_clean=True)
     paid = t.paid_events
     if work_dir:
         write_table(paid, work_dir, "paid_users_events")
         paid = spark.read.schema("user_id long").parquet(table_path(work_dir, "paid_users_events"))
-    seg_metrics = ["total", "converted", "conv_rate", "cac_proxy"]
-    parts = [
-        stack_report(funnel.funnel_stages(t.events), "funnel", "stage", ["users", "pct_of_signup", "dropoff_pct"]),
-        *[
-            stack_report(segments.segment_conversion(t.users, paid, by), f"segment_{by}", by, seg_metrics)
-            for by in segments.SEGMENT_DIMENSIONS
-        ],
-        stack_report(behavior.behavior_by_conversion(t.users, t.sessions, paid), "behavior", "converted",
-                     ["avg_sessions", "avg_duration_sec", "avg_pages"]),
-        stack_report(activation.activation_lift(t.users, activation.early_sessions(t.events, t.sessions), paid),
-                     "activation", None, ["non_activated_cr", "activated_cr", "lift"]),
-        stack_report(revenue.revenue_reconciliation(paid, t.paid_ledger, t.payments), "revenue", None,
-                     ["orphan_payments", "events_without_records", "failed_payment_attempts", "total_revenue"]),
-        stack_report(revenue.revenue_by_source_payments(t.payments, t.users), "revenue_by_source",
-                     "traffic_source", ["revenue", "payment_count", "avg_ticket"]),
-    ]
+    return {
+        "funnel": funnel.funnel_stages(t.events),
+        **{f"segment_{by}": segments.segment_conversion(t.users, paid, by) for by in segments.SEGMENT_DIMENSIONS},
+        "behavior": behavior.behavior_by_conversion(t.users, t.sessions, paid),
+        "activation": activation.activation_lift(t.users, activation.early_sessions(t.events, t.sessions), paid),
+        "revenue": revenue.revenue_reconciliation(paid, t.paid_ledger, t.payments),
+        "revenue_by_source": revenue.revenue_by_source_payments(t.payments, t.users),
+    }
+
+
+def analyze(spark: SparkSession, clean_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Funnel, segment, behaviour, activation and revenue reports over the clean tables of
+    ``clean_dir``, stacked as (report, key, metric, value)."""
+    reports = analysis_reports(spark, clean_dir, work_dir)
+    parts = [stack_report(reports[name], name, key, metrics) for name, (key, metrics) in REPORT_LAYOUT.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -27,6 +27,17 @@ def test_cleaning_job_writes_clean_tables_and_reruns_the_same(spark, scratch):
         assert_same_rows(spark_rows(written), spark_rows(cleaner(read_raw(spark, folder, raw))))
 
 
+def test_cleaning_job_reads_csv_exports(spark, scratch):
+    from funnelkit.sources.files import csv_sink
+
+    folder = data_dir("sf0.001")
+    for name in ("app_users", "app_events", "app_sessions", "app_payments"):
+        csv_sink(read_raw(spark, folder, name), f"{scratch}/raw/{name}.csv")
+    clean_tables(spark, f"{scratch}/raw", f"{scratch}/clean", raw_format="csv")
+    written = read_clean(spark, f"{scratch}/clean", "payments")
+    assert_same_rows(spark_rows(written), spark_rows(cleaning.clean_payments(read_raw(spark, folder, "app_payments"))))
+
+
 def test_analysis_job_stacks_the_reports(spark, scratch):
     folder = data_dir("sf0.001")
     clean_tables(spark, folder, scratch)
