@@ -73,3 +73,36 @@ def funnel_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = run_folder(spark, "analysis")
     clean_tables(spark, data_dir, out_dir)
     return analyze(spark, out_dir, out_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the stacked result, built from the reports' own SQL.
+
+
+def _stacked_sql() -> str:
+    from funnelkit.operators import activation as A
+    from funnelkit.operators import behavior as B
+    from funnelkit.operators import funnel as Fn
+    from funnelkit.operators import revenue as Rv
+    from funnelkit.operators import segments as S
+
+    sources = {
+        "funnel": Fn.FUNNEL_STAGES_SQL,
+        "segment_device": S.SEGMENT_CONVERSION_DEVICE_SQL,
+        "segment_traffic_source": S.SEGMENT_CONVERSION_TRAFFIC_SOURCE_SQL,
+        "segment_country": S.SEGMENT_CONVERSION_COUNTRY_SQL,
+        "behavior": B.BEHAVIOR_BY_CONVERSION_SQL,
+        "activation": A.ACTIVATION_LIFT_SQL,
+        "revenue": Rv.REVENUE_RECONCILIATION_SQL,
+        "revenue_by_source": Rv.REVENUE_BY_SOURCE_PAYMENTS_SQL,
+    }
+    parts = []
+    for name, (key, metrics) in REPORT_LAYOUT.items():
+        key_sql = f"CAST({key} AS VARCHAR)" if key else "CAST(NULL AS VARCHAR)"
+        for m in metrics:
+            parts.append(f"SELECT '{name}' AS report, {key_sql} AS key, '{m}' AS metric, "
+                         f"CAST({m} AS DOUBLE) AS value FROM ({sources[name]})")
+    return "\nUNION ALL\n".join(parts)
+
+
+FUNNEL_ANALYSIS_JOB_SQL = _stacked_sql()

@@ -60,3 +60,36 @@ def stage_sessions(spark: SparkSession, source: DataFrame, out_dir: str) -> Data
 def session_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage ``session_import`` of ``data_dir`` into a new folder under the shared checkpoint folder."""
     return stage_sessions(spark, read_raw(spark, data_dir, "session_import"), run_folder(spark, "staging"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the typed table, used by the tests.
+
+
+def _staged_sql() -> str:
+    from funnelkit.operators.cleaning import sql_timestamp, sql_trim
+
+    def text(c):
+        return f"NULLIF({sql_trim(c)}, '')"
+
+    def whole(c):
+        return f"CASE WHEN regexp_full_match({text(c)}, '[0-9]+') THEN TRY_CAST({text(c)} AS BIGINT) END"
+
+    def measure(c):
+        num = (f"CASE WHEN regexp_full_match({text(c)}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+               f"THEN TRY_CAST({text(c)} AS DOUBLE) END")
+        return f"TRY_CAST(round_even(CASE WHEN isfinite({num}) THEN {num} END, 0) AS INTEGER)"
+
+    conv = {
+        "session_id": whole("session_id"),
+        "user_id": whole("user_id"),
+        "session_start": sql_timestamp(text("session_start")),
+        "session_duration_sec": measure("session_duration_sec"),
+        "pages_viewed": measure("pages_viewed"),
+    }
+    ok = " AND ".join(f"({text(c)} IS NULL OR {e} IS NOT NULL)" for c, e in conv.items())
+    cols = ", ".join(f"{e} AS {c}" for c, e in conv.items())
+    return f"SELECT {cols} FROM session_import WHERE {ok}"
+
+
+SESSION_STAGING_JOB_SQL = _staged_sql()

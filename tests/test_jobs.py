@@ -57,6 +57,18 @@ def test_analysis_job_stacks_the_reports(spark, scratch):
                                    "behavior", "activation", "revenue", "revenue_by_source"}
 
 
+def test_analysis_job_matches_reference_sql(spark, scratch):
+    from funnelkit.plans.analysis_job import FUNNEL_ANALYSIS_JOB_SQL
+    from tests.helpers import duck_rows
+
+    folder = data_dir("odd")
+    clean_tables(spark, folder, scratch)
+    cols, expected = duck_rows(folder, FUNNEL_ANALYSIS_JOB_SQL)
+    stacked = analyze(spark, scratch, scratch)
+    assert stacked.columns == cols
+    assert_same_rows(spark_rows(stacked), expected)
+
+
 def test_analysis_job_builds_the_cohort_once(spark, scratch):
     clean_tables(spark, data_dir("sf0.001"), scratch)
     stacked = analyze(spark, scratch, scratch)
@@ -89,8 +101,14 @@ def test_staging_job_rounds_and_rejects(spark, scratch):
 
 
 def test_staging_job_on_the_import_table(spark, scratch):
+    from funnelkit.plans.staging_job import SESSION_STAGING_JOB_SQL
+    from tests.helpers import duck_rows
+
     folder = data_dir("odd")
     typed = stage_sessions(spark, read_raw(spark, folder, "session_import"), scratch)
+    cols, expected = duck_rows(folder, SESSION_STAGING_JOB_SQL)
+    assert typed.columns == cols
+    assert_same_rows(spark_rows(typed), expected)
     rejects = spark.read.parquet(f"{scratch}/sessions_rejects.parquet")
     assert typed.count() + rejects.count() == read_raw(spark, folder, "session_import").count()
     assert typed.where(F.col("session_id").isNull()).count() == 0
