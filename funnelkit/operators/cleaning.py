@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.numeric import non_negative, null_below_zero
 from funnelkit.functions.parsing import parse_decimal, parse_timestamp, strip_spaces
+from funnelkit.operators.medians import exact_medians
 
 # The seven event types a clean event log may hold, exact text.
 VALID_EVENT_TYPES = (
@@ -105,8 +106,12 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataF
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row with the exact median of each column (mean of the two middle values)."""
-    return df.agg(*[F.median(c).alias(c) for c in cols])
+    """One row with the exact median of each column (mean of the two middle values).
+
+    Computed by ``operators.medians.exact_medians``, whose single-task work is
+    limited to the values next to the middle rank.
+    """
+    return exact_medians(df, cols)
 
 
 def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -215,15 +220,15 @@ def clean_payments(raw: DataFrame) -> DataFrame:
 def session_medians(raw: DataFrame) -> DataFrame:
     """Exact medians of duration and pages over sessions with a valid start.
 
-    ``rows`` counts those sessions.  ``F.median`` keeps one count per distinct
-    value and merges them in the final task, so its memory follows the number
-    of distinct measure values (seconds and page counts), not the row count.
+    ``rows`` counts those sessions.
     """
     valid = sessions_with_valid_start(raw)
-    return valid.agg(
-        F.count("*").alias("rows"),
-        F.median("session_duration_sec").alias("median_duration"),
-        F.median("pages_viewed").alias("median_pages"),
+    medians = column_medians(valid, ["session_duration_sec", "pages_viewed"]).select(
+        F.struct("session_duration_sec", "pages_viewed").alias("m")).scalar()
+    return valid.agg(F.count("*").alias("rows")).select(
+        "rows",
+        medians.getField("session_duration_sec").alias("median_duration"),
+        medians.getField("pages_viewed").alias("median_pages"),
     )
 
 

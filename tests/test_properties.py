@@ -73,3 +73,26 @@ def test_wider_window_never_lowers_counts(spark):
     for r in counts:
         values = [r[f"early_{d}"] for d in range(1, 8)]
         assert values == sorted(values)
+
+
+def test_exact_median_matches_spark_median_on_skewed_data(spark):
+    from pyspark.sql import functions as F
+
+    from funnelkit.operators.medians import exact_medians
+
+    rng = random.Random(3)
+    rows = [(rng.lognormvariate(3, 2), float(rng.choice([1, 2, 2, 3]))) for _ in range(20000)]
+    rows += [(None, None), (5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double")
+    want = df.agg(F.median("a"), F.median("b")).first()
+    for accuracy in (10, 1000, 100000):
+        got = exact_medians(df, ["a", "b"], accuracy).first()
+        assert (got.a, got.b) == (want[0], want[1]), accuracy
+
+
+def test_exact_median_small_inputs(spark):
+    from funnelkit.operators.medians import exact_medians
+
+    for values, want in (([1.0, 2.0, 3.0, 10.0], 2.5), ([7.0], 7.0), ([], None), ([2.0, 2.0], 2.0)):
+        df = spark.createDataFrame([(v,) for v in values], "a double")
+        assert exact_medians(df, ["a"]).first().a == want
