@@ -2,10 +2,11 @@
 
 Spark's exact ``median`` merges one counter per distinct value in its final
 task, which is unbounded for continuous data.  Here the median is found in
-three distributed passes:
+three distributed passes over the values in long form (column name, value):
 
-1. a quantile sketch (``percentile_approx``, rank error at most n / accuracy)
-   gives values ``lo`` and ``hi`` just below and above the middle ranks;
+1. per column, a count and a quantile sketch (``percentile_approx``, rank error
+   at most n / accuracy) give values ``lo`` and ``hi`` just below and above the
+   middle ranks;
 2. a count of values below ``lo`` and up to ``hi`` checks that the bracket
    really holds the middle ranks (if it did not, the bracket widens to all
    values, so the result is exact either way);
@@ -13,7 +14,8 @@ three distributed passes:
    counted per distinct value and ranked, and the one or two middle values are
    read off (their mean for an even count).
 
-All columns are handled together, so each pass is one scan.
+The per-column bounds form a table of one row per column, attached to the
+values with a broadcast equi-join on the column name.
 """
 
 from __future__ import annotations
@@ -26,69 +28,47 @@ from pyspark.sql import functions as F
 DEFAULT_ACCURACY = 100_000
 
 
+def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    pairs = F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols])
+    return df.select(F.inline(pairs)).where(F.col("_v").isNotNull())
+
+
 def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """One row with the exact median of each column (NULLs skipped; NULL without values)."""
     cols = list(cols)
     delta = 2.0 / accuracy
     probes = [max(0.5 - delta, 0.0), min(0.5 + delta, 1.0)]
+    values = _long_values(df, cols)
 
     # Pass 1: count and bracket per column.
-    sketch = df.agg(*[
-        F.struct(
-            F.count(c).alias("n"),
-            F.percentile_approx(F.col(c).cast("double"), probes, accuracy).alias("q"),
-        ).alias(c)
-        for c in cols
-    ]).select(F.struct(*cols).alias("s")).scalar()
-
-    def stat(c, field):
-        return sketch.getField(c).getField(field)
-
-    def lo(c):
-        return stat(c, "q").getItem(0)
-
-    def hi(c):
-        return stat(c, "q").getItem(1)
-
-    def low_rank(c):
-        return F.floor((stat(c, "n") - 1) / 2)
-
-    def high_rank(c):
-        return F.floor(stat(c, "n") / 2)
-
-    # Pass 2: check that each bracket covers the middle ranks.
-    cover = df.agg(*[
-        F.struct(
-            F.count_if(F.col(c) < lo(c)).alias("below"),
-            F.count_if(F.col(c) <= hi(c)).alias("upto"),
-        ).alias(c)
-        for c in cols
-    ]).select(F.struct(*cols).alias("s")).scalar()
-
-    def covered(c):
-        return (cover.getField(c).getField("below") <= low_rank(c)) & \
-               (cover.getField(c).getField("upto") > high_rank(c))
+    sketch = values.groupBy("_col").agg(
+        F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q"),
+    ).select(
+        "_col", "_n", F.col("_q").getItem(0).alias("_lo"), F.col("_q").getItem(1).alias("_hi"),
+        F.floor((F.col("_n") - 1) / 2).alias("_k1"), F.floor(F.col("_n") / 2).alias("_k2"),
+    )
+
+    # Pass 2: does each bracket hold the middle ranks?
+    cover = values.join(F.broadcast(sketch), "_col").groupBy("_col").agg(
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
+    )
+    held = (F.col("_below") <= F.col("_k1")) & (F.col("_upto") > F.col("_k2"))
+    bounds = sketch.join(cover, "_col").select(
+        "_col", "_k1", "_k2",
+        F.when(held, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_low"),
+        F.when(held, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_high"),
+        F.when(held, F.col("_below")).otherwise(F.lit(0)).alias("_base"),
+    )
 
     # Pass 3: rank the distinct values inside each bracket.
-    parts = []
-    for c in cols:
-        inside = F.col(c).between(F.when(covered(c), lo(c)).otherwise(F.lit(float("-inf"))),
-                                  F.when(covered(c), hi(c)).otherwise(F.lit(float("inf"))))
-        parts.append(df.where(F.col(c).isNotNull() & inside)
-                     .select(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")))
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    counts = values.groupBy("_col", "_v").agg(F.count("*").alias("_c"))
+    inside = values.join(F.broadcast(bounds), "_col").where(F.col("_v").between(F.col("_low"), F.col("_high")))
+    counts = inside.groupBy("_col", "_v", "_k1", "_k2", "_base").agg(F.count("*").alias("_c"))
     running = Window.partitionBy("_col").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    base = F.coalesce(*[F.when((F.col("_col") == c) & covered(c), cover.getField(c).getField("below"))
-                        for c in cols], F.lit(0))
-    ranked = counts.select("_col", "_v", (F.sum("_c").over(running) + base).alias("_upto"))
-
-    def at_rank(rank_of):
-        rank = F.coalesce(*[F.when(F.col("_col") == c, rank_of(c)) for c in cols])
-        return F.min_by("_v", F.when(F.col("_upto") > rank, F.col("_upto")))
-
-    middles = ranked.groupBy("_col").agg(at_rank(low_rank).alias("_a"), at_rank(high_rank).alias("_b"))
+    ranked = counts.withColumn("_upto", F.sum("_c").over(running) + F.col("_base"))
+    middles = ranked.groupBy("_col").agg(
+        F.min_by("_v", F.when(F.col("_upto") > F.col("_k1"), F.col("_upto"))).alias("_a"),
+        F.min_by("_v", F.when(F.col("_upto") > F.col("_k2"), F.col("_upto"))).alias("_b"),
+    )
     per_col = middles.select("_col", ((F.col("_a") + F.col("_b")) / 2).alias("_m"))
     return per_col.agg(*[F.max(F.when(F.col("_col") == c, F.col("_m"))).alias(c) for c in cols])
