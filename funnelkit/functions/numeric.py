@@ -49,3 +49,23 @@ def null_below_zero(c: Column | str) -> Column:
     """Values below zero become NULL; zero, NULL and everything else stay."""
     c = _col(c)
     return F.when(~(c < 0), c)
+
+
+def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
+    """Seconds from ``start`` to ``end`` (zone-less timestamps) as a double, fractions kept.
+
+    Subtracting the timestamps gives a day-time interval that no time zone
+    touches; ``timestamp_diff`` would step through the session time zone and
+    lose or gain an hour across a daylight-saving change.
+    """
+    return _seconds_interval(start, end).cast("double")
+
+
+def micros_since_epoch(c: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, exact and zone-free."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (_seconds_interval(epoch, c) * F.lit(1_000_000)).cast("long")
+
+
+def _seconds_interval(start: Column | str, end: Column | str) -> Column:
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")

@@ -32,7 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.numeric import ratio, round_half_even
+from funnelkit.functions.numeric import micros_since_epoch, ratio, round_half_even
 from funnelkit.operators.cleaning import CLEAN_CTES_SQL
 from funnelkit.operators.cohorts import flag_converted
 
@@ -42,8 +42,7 @@ ANCHOR_EVENT = "onboarding_complete"
 
 def _micros(c: str) -> Column:
     """Microseconds since 1970-01-01 of a zone-less time (independent of the session zone)."""
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return F.timestamp_diff("MICROSECOND", epoch, F.col(c))
+    return micros_since_epoch(c)
 
 
 def _bucket(x: Column, width: int) -> Column:

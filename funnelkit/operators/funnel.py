@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.numeric import ratio, round_half_even
+from funnelkit.functions.numeric import elapsed_seconds, ratio, round_half_even
 from funnelkit.operators.cleaning import CLEAN_CTES_SQL
 from funnelkit.operators.cohorts import SUCCESS_STATUSES, paid_users_ledger
+from funnelkit.operators.medians import group_medians
 
 # Funnel stages in order: (label, event type).
 FUNNEL_STAGES = (
@@ -152,7 +153,7 @@ def time_to_convert_by_user(events: DataFrame, payments: DataFrame,
             .groupBy("user_id").agg(F.min("payment_date").alias("paid_time")))
     return signups.join(paid, "user_id").select(
         "user_id", "signup_time", "paid_time",
-        F.timestamp_diff("SECOND", F.col("signup_time"), F.col("paid_time")).cast("long").alias("gap_seconds"),
+        F.round(elapsed_seconds("signup_time", "paid_time")).cast("long").alias("gap_seconds"),
     )
 
 
@@ -176,6 +177,99 @@ def stage_dropoff_ranking(funnel: DataFrame) -> DataFrame:
                               "stage_order").orderBy("drop_rank", "stage_order").drop("stage_order")
 
 
+
+def _stage_rows(stages: Sequence[tuple[str, str]]):
+    """The stage list as an array of (stage, stage_order, event_type) structs, for ``inline``."""
+    return F.array(*[F.struct(F.lit(label).alias("stage"), F.lit(i).alias("stage_order"),
+                              F.lit(kind).alias("event_type"))
+                     for i, (label, kind) in enumerate(stages, start=1)])
+
+
+def signup_cohort_funnel(users: DataFrame, events: DataFrame,
+                         stages: Sequence[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:
+    """The funnel per signup week: how many users of each weekly cohort reach each stage.
+
+    A cohort is the clean users (with an id) whose signup date falls in one
+    week, weeks starting on Monday.  A user reaches a stage when any of their
+    clean events has the stage's type; ``pct_of_cohort`` is rounded to one
+    decimal half-to-even.  Every week has all stages, with zero users where
+    none reached one.
+
+    Events are first reduced to distinct (user, type) pairs map-side, so a very
+    active user sends at most one row per stage into the join with the cohort;
+    the week-by-stage grid is generated from the per-week totals, not joined.
+    """
+    types = [t for _, t in stages]
+    cohort = users.where(F.col("user_id").isNotNull()).select(
+        "user_id", F.to_date(F.date_trunc("week", "signup_date")).alias("signup_week"))
+    reached = (
+        events.where(F.col("event_type").isin(types) & F.col("user_id").isNotNull())
+        .select("user_id", "event_type").distinct()
+        .join(cohort, "user_id")
+        .groupBy("signup_week", "event_type").agg(F.count("*").alias("users"))
+    )
+    grid = cohort.groupBy("signup_week").agg(F.count("*").alias("cohort_users")).select(
+        "signup_week", "cohort_users", F.inline(_stage_rows(stages)))
+    users_col = F.coalesce(F.col("users"), F.lit(0)).cast("long")
+    return grid.join(reached, ["signup_week", "event_type"], "left").select(
+        "signup_week", "cohort_users", "stage",
+        F.col("stage_order").cast("int").alias("stage_order"),
+        users_col.alias("users"),
+        round_half_even(ratio(users_col, F.col("cohort_users")) * 100, 1).alias("pct_of_cohort"),
+    ).orderBy("signup_week", "stage_order")
+
+
+def stage_gaps_by_user(events: DataFrame, stages: Sequence[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:
+    """Per user and stage transition, hours from the first event of one stage to the first of the next.
+
+    Only users with both stages get a row; the gap is negative when the later
+    stage came first.  Each user's first times are one map-side-combined
+    aggregation, then fanned out to one row per transition.
+    """
+    types = [t for _, t in stages]
+    firsts = events.where(F.col("event_type").isin(types) & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        *[F.min(F.when(F.col("event_type") == t, F.col("event_time"))).alias(f"_t{i}") for i, t in enumerate(types)])
+    steps = F.array(*[
+        F.struct(
+            F.lit(stages[i][0]).alias("stage"),
+            F.lit(stages[i + 1][0]).alias("next_stage"),
+            F.lit(i + 1).alias("stage_order"),
+            (elapsed_seconds(f"_t{i}", f"_t{i + 1}") / F.lit(3600.0)).alias("gap_hours"),
+        )
+        for i in range(len(stages) - 1)
+    ])
+    return firsts.select("user_id", F.inline(steps)).where(F.col("gap_hours").isNotNull())
+
+
+def stage_time_gaps(events: DataFrame, stages: Sequence[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:
+    """Per stage transition: users with both stages, those in order, and the exact median and
+    mean hours between first events over the in-order users.
+
+    Slow steps show up as large gaps even where few users are lost.  The
+    median is exact (``operators.medians.group_medians``); a transition no user
+    made in order has NULL median and mean.
+    """
+    gaps = stage_gaps_by_user(events, stages)
+    in_order = gaps.where(F.col("gap_hours") >= 0)
+    counts = gaps.groupBy("stage").agg(
+        F.count("*").alias("users"),
+        F.count_if(F.col("gap_hours") >= 0).alias("in_order_users"),
+        F.avg(F.when(F.col("gap_hours") >= 0, F.col("gap_hours"))).alias("avg_gap_hours"),
+    )
+    medians = group_medians(in_order, "stage", "gap_hours").withColumnRenamed("median", "median_gap_hours")
+    transitions = events.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(stages[i][0]).alias("stage"), F.lit(stages[i + 1][0]).alias("next_stage"),
+                 F.lit(i + 1).alias("stage_order"))
+        for i in range(len(stages) - 1)
+    ])))
+    return transitions.join(counts, "stage", "left").join(medians, "stage", "left").select(
+        "stage", "next_stage",
+        F.col("stage_order").cast("int").alias("stage_order"),
+        F.coalesce(F.col("users"), F.lit(0)).cast("long").alias("users"),
+        F.coalesce(F.col("in_order_users"), F.lit(0)).cast("long").alias("in_order_users"),
+        "median_gap_hours", "avg_gap_hours",
+    ).orderBy("stage_order")
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw views, used by the tests.
 
@@ -245,3 +339,39 @@ gaps AS (SELECT s.user_id, signup_time, paid_time,
 TIME_TO_CONVERT_BY_USER_SQL = _TIME_TO_CONVERT_CTES + "SELECT * FROM gaps"
 
 TIME_TO_CONVERT_SQL = _TIME_TO_CONVERT_CTES + "SELECT count(*) AS users, avg(gap_seconds) AS avg_seconds FROM gaps"
+
+SIGNUP_COHORT_FUNNEL_SQL = CLEAN_CTES_SQL + f""",
+stages AS (SELECT * FROM (VALUES {_STAGES_VALUES}) s(stage, stage_order, event_type)),
+cohort AS (SELECT user_id, date_trunc('week', signup_date)::DATE AS signup_week
+           FROM clean_users WHERE user_id IS NOT NULL),
+weeks AS (SELECT signup_week, count(*) AS cohort_users FROM cohort GROUP BY signup_week),
+reached AS (SELECT c.signup_week, e.event_type, count(DISTINCT e.user_id) AS users
+            FROM clean_events e JOIN cohort c ON e.user_id = c.user_id GROUP BY c.signup_week, e.event_type)
+SELECT w.signup_week, w.cohort_users, s.stage, s.stage_order::INTEGER AS stage_order,
+       coalesce(r.users, 0)::BIGINT AS users,
+       round_even(coalesce(r.users, 0)::DOUBLE / w.cohort_users * 100 * 10, 0) / 10 AS pct_of_cohort
+FROM weeks w CROSS JOIN stages s
+LEFT JOIN reached r ON r.signup_week = w.signup_week AND r.event_type = s.event_type
+ORDER BY w.signup_week, s.stage_order
+"""
+
+_STEP_VALUES = ", ".join(
+    f"('{FUNNEL_STAGES[i][0]}', '{FUNNEL_STAGES[i + 1][0]}', {i + 1}, '{FUNNEL_STAGES[i][1]}', '{FUNNEL_STAGES[i + 1][1]}')"
+    for i in range(len(FUNNEL_STAGES) - 1))
+
+STAGE_TIME_GAPS_SQL = CLEAN_CTES_SQL + f""",
+steps AS (SELECT * FROM (VALUES {_STEP_VALUES}) s(stage, next_stage, stage_order, from_type, to_type)),
+firsts AS (SELECT user_id, event_type, min(event_time) AS first_time FROM clean_events
+           WHERE user_id IS NOT NULL GROUP BY user_id, event_type),
+gaps AS (SELECT s.stage, (epoch(b.first_time) - epoch(a.first_time)) / 3600.0 AS gap_hours
+         FROM steps s JOIN firsts a ON a.event_type = s.from_type
+         JOIN firsts b ON b.event_type = s.to_type AND b.user_id = a.user_id)
+SELECT s.stage, s.next_stage, s.stage_order::INTEGER AS stage_order,
+       count(g.gap_hours)::BIGINT AS users,
+       count(g.gap_hours) FILTER (WHERE g.gap_hours >= 0)::BIGINT AS in_order_users,
+       median(g.gap_hours) FILTER (WHERE g.gap_hours >= 0) AS median_gap_hours,
+       avg(g.gap_hours) FILTER (WHERE g.gap_hours >= 0) AS avg_gap_hours
+FROM steps s LEFT JOIN gaps g ON g.stage = s.stage
+GROUP BY s.stage, s.next_stage, s.stage_order
+ORDER BY s.stage_order
+"""

@@ -33,14 +33,16 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("_v").isNotNull())
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
-    """One row with the exact median of each column (NULLs skipped; NULL without values)."""
-    cols = list(cols)
+def _long_medians(values: DataFrame, accuracy: int) -> DataFrame:
+    """Exact median of ``_v`` per ``_col`` of a long (``_col``, ``_v``) frame: rows (``_col``, ``_m``).
+
+    The per-key bounds are broadcast, so the keys must be a small fixed set
+    (column names, funnel stages), never a key that grows with the data.
+    """
     delta = 2.0 / accuracy
     probes = [max(0.5 - delta, 0.0), min(0.5 + delta, 1.0)]
-    values = _long_values(df, cols)
 
-    # Pass 1: count and bracket per column.
+    # Pass 1: count and bracket per key.
     sketch = values.groupBy("_col").agg(
         F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q"),
     ).select(
@@ -70,5 +72,22 @@ def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_AC
         F.min_by("_v", F.when(F.col("_upto") > F.col("_k1"), F.col("_upto"))).alias("_a"),
         F.min_by("_v", F.when(F.col("_upto") > F.col("_k2"), F.col("_upto"))).alias("_b"),
     )
-    per_col = middles.select("_col", ((F.col("_a") + F.col("_b")) / 2).alias("_m"))
+    return middles.select("_col", ((F.col("_a") + F.col("_b")) / 2).alias("_m"))
+
+
+def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """One row with the exact median of each column (NULLs skipped; NULL without values)."""
+    cols = list(cols)
+    per_col = _long_medians(_long_values(df, cols), accuracy)
     return per_col.agg(*[F.max(F.when(F.col("_col") == c, F.col("_m"))).alias(c) for c in cols])
+
+
+def group_medians(df: DataFrame, group: str, value: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """Exact median of ``value`` per value of ``group`` (NULL values skipped): rows (group, median).
+
+    Meant for a small, fixed set of groups such as funnel stages: the per-group
+    bounds travel to every task.  Groups without a value get no row.
+    """
+    values = df.select(F.col(group).alias("_col"), F.col(value).cast("double").alias("_v")).where(
+        F.col("_col").isNotNull() & F.col("_v").isNotNull())
+    return _long_medians(values, accuracy).select(F.col("_col").alias(group), F.col("_m").alias("median"))

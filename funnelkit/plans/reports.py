@@ -157,6 +157,15 @@ def stage_dropoff_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.stage_dropoff_ranking(funnel_stages(spark, data_dir))
 
 
+def signup_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return funnel.signup_cohort_funnel(t.users, t.events)
+
+
+def stage_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return funnel.stage_time_gaps(CleanTables(spark, data_dir).events)
+
+
 def dropoff_revenue_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return revenue.dropoff_revenue_impact(funnel.funnel_stages(t.events), t.users, t.payments)
@@ -281,3 +290,8 @@ def _revenue_segment(by: str):
 revenue_by_segment_traffic_source = _revenue_segment("traffic_source")
 revenue_by_segment_device = _revenue_segment("device")
 revenue_by_plan = _revenue_segment("plan_type")
+
+
+def refund_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return revenue.refund_rate_by_plan(t.payments, t.users)
