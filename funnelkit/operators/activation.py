@@ -131,6 +131,40 @@ def activation_lift(users: DataFrame, early: DataFrame, paid: DataFrame, min_ses
     )
 
 
+def activation_lift_by_segment(users: DataFrame, early: DataFrame, paid: DataFrame,
+                               dimensions: Sequence[str] = ("device", "traffic_source"), min_sessions: int = 3,
+                               window_seconds: int = 2 * DAY_SECONDS) -> DataFrame:
+    """The activation lift of ``activation_lift`` within every value of each segment dimension.
+
+    One row per (dimension, segment), NULL segments kept as their own group,
+    with the users and activated users of the segment and the same rates,
+    empty-group rules and rounding.  Each user row is unfolded into one row
+    per dimension and everything is one grouped aggregation, so a segment
+    holding a third of the users is combined map-side like any other.
+    """
+    dims = list(dimensions)
+    per_user = flag_converted(users.select("user_id", *dims), paid).join(early, "user_id", "left")
+    activated = F.coalesce(F.col("early_sessions"), F.lit(0)) >= min_sessions
+    unfolded = per_user.select("converted", activated.alias("_act"), F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("segment")) for d in dims])))
+    rates = unfolded.groupBy("dimension", "segment").agg(
+        F.count("*").alias("users"),
+        F.count_if("_act").alias("activated_users"),
+        F.avg(F.when(~F.col("_act"), F.col("converted"))).alias("_na"),
+        F.avg(F.when(F.col("_act"), F.col("converted"))).alias("_a"),
+    )
+    na = F.coalesce(F.col("_na"), F.lit(0.001))
+    a = F.coalesce(F.col("_a"), F.lit(0.0))
+    label = f"{min_sessions}+ sessions in {_days_label(window_seconds)} days post-onboarding"
+    return rates.select(
+        "dimension", "segment", F.lit(label).alias("threshold"),
+        F.col("users").cast("long"), F.col("activated_users").cast("long"),
+        round_half_even(na, 3).alias("non_activated_cr"),
+        round_half_even(a, 3).alias("activated_cr"),
+        round_half_even(a / F.greatest(na, F.lit(0.001)), 2).alias("lift"),
+    ).orderBy("dimension", F.col("segment").asc_nulls_first())
+
+
 def activation_threshold_search(users: DataFrame, events: DataFrame, sessions: DataFrame, paid: DataFrame,
                                 min_sessions: Sequence[int] = range(1, 7),
                                 days: Sequence[int] = range(1, 8)) -> DataFrame:
@@ -221,3 +255,21 @@ SELECT m::INTEGER AS min_sessions, d::INTEGER AS days, activated_users,
        round_even(lift * 100, 0) / 100 AS lift, (rank() OVER (ORDER BY lift DESC))::INTEGER AS lift_rank
 FROM s
 """
+
+ACTIVATION_LIFT_BY_SEGMENT_SQL = _PAIRS_CTES + """,
+e AS (SELECT user_id, count(DISTINCT session_id) AS n FROM gaps WHERE gap <= 172800 GROUP BY user_id),
+per AS (SELECT (CASE WHEN p.user_id IS NOT NULL THEN 1 ELSE 0 END) AS converted,
+               coalesce(e.n, 0) >= 3 AS act, u.device, u.traffic_source
+        FROM clean_users u LEFT JOIN paid_users_events p ON u.user_id = p.user_id
+        LEFT JOIN e ON u.user_id = e.user_id),
+seg AS (SELECT 'device' AS dimension, device::VARCHAR AS segment, converted, act FROM per
+        UNION ALL SELECT 'traffic_source', traffic_source::VARCHAR, converted, act FROM per),
+r AS (SELECT dimension, segment, count(*) AS users, count(*) FILTER (WHERE act) AS activated_users,
+             avg(CASE WHEN NOT act THEN converted END) AS na, avg(CASE WHEN act THEN converted END) AS a
+      FROM seg GROUP BY dimension, segment)
+SELECT dimension, segment, '3+ sessions in 2 days post-onboarding' AS threshold, users, activated_users,
+       round_even(coalesce(na, 0.001) * 1000, 0) / 1000 AS non_activated_cr,
+       round_even(coalesce(a, 0.0) * 1000, 0) / 1000 AS activated_cr,
+       round_even(coalesce(a, 0.0) / greatest(coalesce(na, 0.001), 0.001) * 100, 0) / 100 AS lift
+FROM r ORDER BY dimension, segment NULLS FIRST
+"""

@@ -249,6 +249,12 @@ def activation_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return activation.activation_lift(t.users, activation.early_sessions(t.events, t.sessions), t.paid_events)
 
 
+def activation_lift_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return activation.activation_lift_by_segment(
+        t.users, activation.early_sessions(t.events, t.sessions), t.paid_events)
+
+
 def activation_threshold_search(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return activation.activation_threshold_search(t.users, t.events, t.sessions, t.paid_events)
