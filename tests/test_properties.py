@@ -96,3 +96,29 @@ def test_exact_median_small_inputs(spark):
     for values, want in (([1.0, 2.0, 3.0, 10.0], 2.5), ([7.0], 7.0), ([], None), ([2.0, 2.0], 2.0)):
         df = spark.createDataFrame([(v,) for v in values], "a double")
         assert exact_medians(df, ["a"]).first().a == want
+
+
+def test_group_medians_match_brute_force(spark):
+    from funnelkit.operators.medians import group_medians
+
+    rng = random.Random(11)
+    rows = []
+    # One group holds most rows (a hot key), others are tiny, tied, even-sized or all NULL.
+    rows += [("hot", rng.choice([rng.gauss(0, 5), -1.0, 0.0, 0.0])) for _ in range(15000)]
+    rows += [("single", 4.5), ("pair", 1.0), ("pair", 8.0), ("ties", 2.0), ("ties", 2.0), ("ties", 2.0)]
+    rows += [("empty", None), ("empty", None), (None, 3.0), ("neg", -7.25), ("neg", -1.0), ("neg", -3.5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+
+    def brute(vals):
+        vals = sorted(vals)
+        n = len(vals)
+        return (vals[(n - 1) // 2] + vals[n // 2]) / 2
+
+    groups = {}
+    for g, v in rows:
+        if g is not None and v is not None:
+            groups.setdefault(g, []).append(v)
+    want = {g: brute(vals) for g, vals in groups.items()}
+    for accuracy in (10, 100000):
+        got = {r["g"]: r["median"] for r in group_medians(df, "g", "v", accuracy).collect()}
+        assert got == want, accuracy
