@@ -178,13 +178,6 @@ def stage_dropoff_ranking(funnel: DataFrame) -> DataFrame:
 
 
 
-def _stage_rows(stages: Sequence[tuple[str, str]]):
-    """The stage list as an array of (stage, stage_order, event_type) structs, for ``inline``."""
-    return F.array(*[F.struct(F.lit(label).alias("stage"), F.lit(i).alias("stage_order"),
-                              F.lit(kind).alias("event_type"))
-                     for i, (label, kind) in enumerate(stages, start=1)])
-
-
 def signup_cohort_funnel(users: DataFrame, events: DataFrame,
                          stages: Sequence[tuple[str, str]] = FUNNEL_STAGES) -> DataFrame:
     """The funnel per signup week: how many users of each weekly cohort reach each stage.
@@ -195,27 +188,26 @@ def signup_cohort_funnel(users: DataFrame, events: DataFrame,
     decimal half-to-even.  Every week has all stages, with zero users where
     none reached one.
 
-    Events are first reduced to distinct (user, type) pairs map-side, so a very
-    active user sends at most one row per stage into the join with the cohort;
-    the week-by-stage grid is generated from the per-week totals, not joined.
+    Events are reduced to one row of stage flags per user (combined map-side,
+    so a very active user sends one row per map task), which meets the cohort
+    on the same user partitioning; the per-week sums are then unfolded into
+    one row per stage.
     """
     types = [t for _, t in stages]
     cohort = users.where(F.col("user_id").isNotNull()).select(
         "user_id", F.to_date(F.date_trunc("week", "signup_date")).alias("signup_week"))
-    reached = (
-        events.where(F.col("event_type").isin(types) & F.col("user_id").isNotNull())
-        .select("user_id", "event_type").distinct()
-        .join(cohort, "user_id")
-        .groupBy("signup_week", "event_type").agg(F.count("*").alias("users"))
-    )
-    grid = cohort.groupBy("signup_week").agg(F.count("*").alias("cohort_users")).select(
-        "signup_week", "cohort_users", F.inline(_stage_rows(stages)))
-    users_col = F.coalesce(F.col("users"), F.lit(0)).cast("long")
-    return grid.join(reached, ["signup_week", "event_type"], "left").select(
+    flags = events.where(F.col("event_type").isin(types) & F.col("user_id").isNotNull()).groupBy("user_id").agg(
+        *[F.max(F.when(F.col("event_type") == t, F.lit(1))).alias(f"_s{i}") for i, t in enumerate(types)])
+    weeks = cohort.join(flags, "user_id", "left").groupBy("signup_week").agg(
+        F.count("*").alias("cohort_users"), *[F.count(f"_s{i}").alias(f"_u{i}") for i in range(len(types))])
+    rows = F.array(*[F.struct(F.lit(label).alias("stage"), F.lit(i).alias("stage_order"),
+                              F.col(f"_u{i - 1}").alias("users"))
+                     for i, (label, _) in enumerate(stages, start=1)])
+    return weeks.select("signup_week", "cohort_users", F.inline(rows)).select(
         "signup_week", "cohort_users", "stage",
         F.col("stage_order").cast("int").alias("stage_order"),
-        users_col.alias("users"),
-        round_half_even(ratio(users_col, F.col("cohort_users")) * 100, 1).alias("pct_of_cohort"),
+        F.col("users").cast("long").alias("users"),
+        round_half_even(ratio("users", "cohort_users") * 100, 1).alias("pct_of_cohort"),
     ).orderBy("signup_week", "stage_order")
 
 
