@@ -9,6 +9,7 @@ BATCH_REPORTS = [
     R.funnel_stages, R.funnel_counts_wide, R.funnel_conversion_rates, R.segment_conversion_by_dimension,
     R.signup_conversion_device, R.user_behavior_fanout, R.early_sessions, R.activation_threshold_search,
     R.revenue_reconciliation, R.revenue_by_segment_device, R.quality_scorecard, R.clean_sessions,
+    R.signup_cohort_funnel, R.stage_time_gaps, R.refund_rate_by_plan, R.activation_lift_by_segment,
 ]
 
 
@@ -31,3 +32,12 @@ def test_scan_reads_only_needed_columns(spark):
 def test_funnel_scans_events_once(spark):
     plan = plan_text(R.funnel_stages(spark, data_dir("sf0.001")))
     assert plan.count("app_events.parquet") == 1
+
+
+@pytest.mark.parametrize("report", [R.stage_time_gaps, R.signup_cohort_funnel], ids=["gaps", "cohort"])
+def test_stage_reports_read_three_event_columns(spark, report):
+    plan = plan_text(report(spark, data_dir("sf0.001")))
+    events = [line for line in plan.splitlines() if "app_events.parquet" in line and "ReadSchema" in line]
+    assert events
+    for line in events:
+        assert "ReadSchema: struct<user_id:bigint,event_type:string,event_time:string>" in line
