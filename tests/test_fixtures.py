@@ -155,3 +155,41 @@ def test_no_payments(spark):
 def test_null_user_ids_never_match(spark):
     users = spark.createDataFrame([(None, "ads")], "user_id long, traffic_source string")
     payments = spark.createDataFrame([(1, None, 10.0, "success", day(1))], schemas.CLEAN_PAYMENTS)
+
+
+def test_cohort_funnel_and_stage_gaps_by_hand(spark):
+    from funnelkit.operators import funnel as FN
+
+    # 2024-01-07 is a Sunday and 2024-01-08 a Monday: users 1 and 2 fall in different weeks.
+    users = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 7, 23, 59), "US", "mobile", "ads", 30.0, "pro"),
+        (2, dt.datetime(2024, 1, 8, 0, 0), "US", "mobile", "ads", 31.0, "pro"),
+        (3, dt.datetime(2024, 1, 9), "DE", "desktop", None, None, "unknown"),
+        (None, dt.datetime(2024, 1, 9), "DE", "desktop", None, None, "unknown"),
+    ], schemas.CLEAN_USERS)
+    ev = [
+        (1, "signup", dt.datetime(2024, 1, 8, 0, 0)), (1, "signup", dt.datetime(2024, 1, 8, 6, 0)),
+        (1, "onboarding_start", dt.datetime(2024, 1, 8, 3, 0)),
+        (2, "signup", dt.datetime(2024, 1, 8, 2, 0)), (2, "onboarding_start", dt.datetime(2024, 1, 8, 1, 0)),
+        (2, "trial_start", dt.datetime(2024, 1, 9)),
+        (9, "signup", dt.datetime(2024, 1, 8)),  # user missing from the user table
+        (None, "signup", dt.datetime(2024, 1, 8)),
+    ]
+    events = spark.createDataFrame([(i, u, k, t, None) for i, (u, k, t) in enumerate(ev)], schemas.CLEAN_EVENTS)
+
+    rows = [(r.signup_week, r.cohort_users, r.stage, r.users, r.pct_of_cohort)
+            for r in FN.signup_cohort_funnel(users, events).collect()]
+    week1, week2 = dt.date(2024, 1, 1), dt.date(2024, 1, 8)
+    assert rows[:6] == [(week1, 1, "signup", 1, 100.0), (week1, 1, "onboarding_started", 1, 100.0),
+                        (week1, 1, "onboarding_completed", 0, 0.0), (week1, 1, "trial_started", 0, 0.0),
+                        (week1, 1, "payment_initiated", 0, 0.0), (week1, 1, "payment_success", 0, 0.0)]
+    assert [(r[0], r[1], r[2], r[3]) for r in rows[6:8]] == [(week2, 2, "signup", 1), (week2, 2, "onboarding_started", 1)]
+    assert rows[8][3] == 0 and rows[9][3] == 1 and rows[8][4] == 0.0 and rows[9][4] == 50.0
+    assert len(rows) == 12
+
+    gaps = {r.stage: r for r in FN.stage_time_gaps(events).collect()}
+    # User 1: first signup 00:00, onboarding 03:00 (+3 h); user 2 started onboarding before signing up (-1 h).
+    assert (gaps["signup"].users, gaps["signup"].in_order_users) == (2, 1)
+    assert gaps["signup"].median_gap_hours == 3.0 and gaps["signup"].avg_gap_hours == 3.0
+    assert gaps["onboarding_started"].users == 0 and gaps["onboarding_started"].median_gap_hours is None
+    assert [r.stage_order for r in FN.stage_time_gaps(events).collect()] == [1, 2, 3, 4, 5]
