@@ -29,7 +29,7 @@ from funnelkit.llm.shared import map_batches, type_of
 
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 """How byte-level tokenizers cut text into words before merging."""
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 """Words whose tokens a worker remembers before it starts anew."""
 BLOCK = 1 << 16
 TOGETHER = 1 << 21

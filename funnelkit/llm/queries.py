@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.byte_bpe import encode_texts
 from funnelkit.llm.decontaminate import find_benchmark_text
+from funnelkit.llm.embeddings import embedding_groups
+from funnelkit.llm.html_text import extract_text
 from funnelkit.llm.quality_trees import fit_quality, score_quality
 from funnelkit.llm.simhash import simhash_groups
 from funnelkit.llm.suffix_dedup import remove_repeated_text
@@ -61,3 +63,13 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = find_benchmark_text(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     items = F.array_join("items", ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"), F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: its main text and how long it is."""
+    return extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its links to near copies with the same label and the group they form."""
+    return embedding_groups(table(spark, folder, "embeddings"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelkit.session import run_folder
 
 MASK64 = 2**64 - 1
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -44,6 +44,7 @@ def map_batches(df: DataFrame, make: Callable[[pa.RecordBatch], dict], schema: s
             rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
             for at in range(0, batch.num_rows, rows):
                 yield pa.RecordBatch.from_pydict(make(batch.slice(at, rows)))
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
 
     return df.mapInArrow(run, schema)
 

@@ -75,7 +75,7 @@ def _tree(prints: np.ndarray, max_bits: int) -> list[tuple[np.ndarray, np.ndarra
 
 def _verify(max_bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups_of(batches, "key", 16 << 20):
+        for table in groups_of(batches, "key", 8 << 20):
             keys, prints = table["key"].to_numpy(), table["print"].to_numpy().view(np.uint64)
             first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
             size = np.diff(np.append(first, len(keys)))

@@ -35,29 +35,31 @@ from funnelkit.llm.shared import MASK64, groups_of, map_batches, mix, row_key, t
 BASE = 0x9E3779B97F4A7C15
 PIECE = 1 << 20
 """Window starts handled at once, so that memory doesn't follow the length of a text."""
-SORT_BYTES = 3 << 20
-SORTED_SPANS = 8_000
+SORT_BYTES = 3 << 19
+SORTED_SPANS = 3_000
 """Different spans of one anchor that a single task sorts; beyond it windows are counted."""
 
 
-@lru_cache(maxsize=None)
-def _tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A random value for each byte, and the powers of the base and of its inverse."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
-    steps = np.full((2, size + 1), [[BASE], [pow(BASE, -1, 2**64)]], np.uint64)
+VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+"""A random number for each byte."""
+
+
+@lru_cache(maxsize=1)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The powers of the base and of its inverse."""
+    steps = np.full((2, size), [[BASE], [pow(BASE, -1, 2**64)]], np.uint64)
     steps[:, 0] = 1
-    powers, inverse = np.cumprod(steps, axis=1, dtype=np.uint64)
-    return values, powers, inverse
+    powers, inverse = np.cumprod(steps, axis=1, dtype=np.uint64, out=steps)
+    return powers, inverse
 
 
 class PrefixHashes:
     """Hash of any stretch of a text in constant time."""
 
     def __init__(self, text: np.ndarray):
-        size = 1 << max(16, (len(text).bit_length() + 2) // 3 * 3)  # few sizes, so few tables
-        values, powers, self.inverse = _tables(size)
+        powers, self.inverse = _powers(2 * PIECE if len(text) < 2 * PIECE else 1 << len(text).bit_length())
         self.sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(values[text] * powers[: len(text)], out=self.sums[1:])
+        np.cumsum(VALUES[text] * powers[: len(text)], out=self.sums[1:])
 
     def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
         return (self.sums[start + length] - self.sums[start]) * self.inverse[start]
