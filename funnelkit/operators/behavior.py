@@ -103,41 +103,3 @@ FROM (SELECT u.user_id, (CASE WHEN p.user_id IS NOT NULL THEN 1 ELSE 0 END)::INT
 LEFT JOIN r ON f.user_id = r.user_id
 GROUP BY converted ORDER BY converted
 """
-
-_USER_BEHAVIOR_CTES = CLEAN_CTES_SQL + """,
-worksheet AS (
-  SELECT u.user_id,
-         count(s.session_id) AS session_count,
-         avg(s.session_duration_sec) AS avg_duration,
-         sum(s.pages_viewed) AS total_pages,
-         max(CASE WHEN p.payment_status IN ('success', 'successful') THEN 1 ELSE 0 END) AS converted
-  FROM clean_users u
-  LEFT JOIN clean_sessions s ON u.user_id = s.user_id
-  LEFT JOIN clean_payments p ON u.user_id = p.user_id
-  GROUP BY u.user_id),
-true_counts AS (
-  SELECT u.user_id, coalesce(s.n, 0) AS session_count, s.avg_duration, s.total_pages,
-         (CASE WHEN l.user_id IS NOT NULL THEN 1 ELSE 0 END)::INTEGER AS converted
-  FROM clean_users u
-  LEFT JOIN (SELECT user_id, count(session_id) AS n, avg(session_duration_sec) AS avg_duration,
-                    sum(pages_viewed) AS total_pages FROM clean_sessions GROUP BY user_id) s ON u.user_id = s.user_id
-  LEFT JOIN paid_users_ledger l ON u.user_id = l.user_id)
-"""
-
-USER_BEHAVIOR_SQL = _USER_BEHAVIOR_CTES + "SELECT * FROM true_counts"
-
-# The worksheet's own query: sessions and payments joined before aggregating.
-USER_BEHAVIOR_FANOUT_SQL = _USER_BEHAVIOR_CTES + """
-SELECT user_id, session_count, avg_duration, total_pages, converted::INTEGER AS converted FROM worksheet
-"""
-
-_ENGAGEMENT = """
-SELECT CASE WHEN session_count >= 3 THEN 'high_engagement' ELSE 'low_engagement' END AS segment,
-       count(*) AS users, sum(converted)::BIGINT AS converted_users,
-       sum(converted)::DOUBLE / count(*) AS conversion_rate
-FROM {source} GROUP BY 1 ORDER BY 1
-"""
-
-ENGAGEMENT_CONVERSION_SQL = _USER_BEHAVIOR_CTES + _ENGAGEMENT.format(source="true_counts")
-
-ENGAGEMENT_CONVERSION_FANOUT_SQL = _USER_BEHAVIOR_CTES + _ENGAGEMENT.format(source="worksheet")

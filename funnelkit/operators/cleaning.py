@@ -94,15 +94,14 @@ def null_negatives(df: DataFrame, cols: Sequence[str], nan_is_null: bool = False
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Keep, for each key, the row with the smallest ``order_by``; NULL keys form one group.
 
-    Expressed as an aggregation over a struct whose first field is the ordering
-    column, which Spark combines map-side before the shuffle.
+    ``order_by`` is never NULL, and rows equal in it are copies.  Each column is an
+    aggregate of its own, combined before the shuffle, so columns that a report
+    doesn't use are never read; numbers alone need no sorting.
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys and c != order_by]
-    picked = F.min(F.struct(F.col(order_by), *[F.col(c) for c in rest])).alias("_first")
-    return df.groupBy(*keys).agg(picked).select(
-        *keys, *[F.col(f"_first.{c}").alias(c) for c in [order_by, *rest]]
-    ).select(*df.columns)
+    firsts = [F.min_by(c, order_by).alias(c) for c in rest]
+    return df.groupBy(*keys).agg(F.min(order_by).alias(order_by), *firsts).select(*df.columns)
 
 
 def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -239,11 +238,17 @@ def approx_session_medians(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     count, far inside a 1% rank tolerance; its state is a fixed-size sketch per
     task, so it runs over any session history.
     """
+    def middle(column: str) -> Column:
+        # The sketch returns the lower of two middle values; of the negated column that is the upper one.
+        lower = F.percentile_approx(column, 0.5, accuracy)
+        upper = -F.percentile_approx(-F.col(column), 0.5, accuracy)
+        return ((lower + upper) / 2).cast("double")
+
     valid = sessions_with_valid_start(raw)
     return valid.agg(
         F.count("*").alias("rows"),
-        F.percentile_approx("session_duration_sec", 0.5, accuracy).cast("double").alias("median_duration"),
-        F.percentile_approx("pages_viewed", 0.5, accuracy).cast("double").alias("median_pages"),
+        middle("session_duration_sec").alias("median_duration"),
+        middle("pages_viewed").alias("median_pages"),
     )
 
 

@@ -96,26 +96,9 @@ ORDER BY conv_rate
 """
 
 
-def _signup_conversion_sql(by: str) -> str:
-    return CLEAN_CTES_SQL + f"""
-SELECT {by}, total_users, converted_users, converted_users::DOUBLE / NULLIF(total_users, 0) AS conversion_rate
-FROM (SELECT u.{by},
-             count(DISTINCT CASE WHEN e.event_type = 'signup' THEN u.user_id END) AS total_users,
-             count(DISTINCT p.user_id) AS converted_users
-      FROM clean_users u
-      LEFT JOIN clean_events e ON u.user_id = e.user_id
-      LEFT JOIN paid_users_ledger p ON u.user_id = p.user_id
-      GROUP BY u.{by})
-ORDER BY conversion_rate NULLS LAST
-"""
-
-
 SEGMENT_CONVERSION_DEVICE_SQL = _segment_conversion_sql("device")
 SEGMENT_CONVERSION_TRAFFIC_SOURCE_SQL = _segment_conversion_sql("traffic_source")
 SEGMENT_CONVERSION_COUNTRY_SQL = _segment_conversion_sql("country")
-SIGNUP_CONVERSION_DEVICE_SQL = _signup_conversion_sql("device")
-SIGNUP_CONVERSION_TRAFFIC_SOURCE_SQL = _signup_conversion_sql("traffic_source")
-SIGNUP_CONVERSION_COUNTRY_SQL = _signup_conversion_sql("country")
 
 SEGMENT_CONVERSION_BY_DIMENSION_SQL = "\n UNION ALL \n".join(
     f"SELECT '{d}' AS dimension, {d} AS segment, total, converted, conv_rate, cac_proxy "

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit import schemas
 from funnelkit.operators import cleaning, quality
-from funnelkit.session import run_folder
+from funnelkit.session import job_folder
 from funnelkit.sources.files import csv_scan_typed
 from funnelkit.sources.tables import read_clean, read_raw, write_table
 
@@ -43,5 +43,5 @@ def clean_tables(spark: SparkSession, raw_dir: str, out_dir: str, raw_format: st
 
 
 def raw_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job on ``data_dir`` into a new folder under the shared checkpoint folder."""
-    return clean_tables(spark, data_dir, run_folder(spark, "clean"))
+    """Run the cleaning job on ``data_dir`` into its lasting folder under the shared checkpoint folder."""
+    return clean_tables(spark, data_dir, job_folder(spark, "clean", data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from funnelkit import schemas
 from funnelkit.functions.parsing import blank_to_null, parse_decimal, parse_timestamp, parse_whole_number
-from funnelkit.session import run_folder
+from funnelkit.session import job_folder
 from funnelkit.sources.tables import read_raw, table_path, write_table
 
 
@@ -58,8 +58,8 @@ def stage_sessions(spark: SparkSession, source: DataFrame, out_dir: str) -> Data
 
 
 def session_staging_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage ``session_import`` of ``data_dir`` into a new folder under the shared checkpoint folder."""
-    return stage_sessions(spark, read_raw(spark, data_dir, "session_import"), run_folder(spark, "staging"))
+    """Stage ``session_import`` of ``data_dir`` into its lasting folder under the shared checkpoint folder."""
+    return stage_sessions(spark, read_raw(spark, data_dir, "session_import"), job_folder(spark, "staging", data_dir))
 
 
 # ---------------------------------------------------------------------------

@@ -2,12 +2,13 @@
 
 Jobs that write tables (clean outputs, streaming sinks and checkpoints) put
 them under the folder the cluster names in ``spark.checkpoint.dir``, which on a
-cluster is shared storage every executor can reach.  Each run takes its own
-sub-folder, so concurrent or repeated runs never share files.
+cluster is shared storage every executor can reach.  A job keeps one folder for
+each data folder: a rerun replaces its output, and a stream goes on where it was.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,3 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/funnelkit/{job}/{uuid.uuid4().hex}"
+
+
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The lasting folder of ``job`` for the tables in ``data_dir``."""
+    return f"{shared_folder(spark)}/funnelkit/{job}/{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:16]}"

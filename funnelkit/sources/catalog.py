@@ -8,6 +8,8 @@ database's float-to-integer conversion would give.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampNTZType
@@ -22,10 +24,15 @@ def table_create(spark: SparkSession, name: str, schema: StructType, path: str |
 
 
 def table_restage(df: DataFrame, name: str) -> None:
-    """Drop a table and recreate it from ``df`` with every column as text."""
+    """Replace a table by the rows of ``df`` with every column as text.
+
+    The new table is complete before the old one goes, so ``df`` may read the old one.
+    """
     spark = df.sparkSession
+    new = f"{name}_{uuid.uuid4().hex}"
+    df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).write.saveAsTable(new)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).write.saveAsTable(name)
+    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -16,6 +16,13 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any store that Spark reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw export (app_users, app_events, ...) with its declared schema."""
     return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(folder, name))

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelkit import schemas
+from funnelkit.sources.tables import is_folder, table_path
 
 
 def stream_raw(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read the raw export ``name`` in ``folder`` as a stream of Parquet files.
 
-    ``pattern`` selects the files (default ``<name>.parquet``); new files that
-    match are picked up as they arrive, oldest first.
+    The export is the folder ``<name>.parquet`` with its part files, or a single file
+    of that name; ``pattern`` selects other files of ``folder`` instead.  New files
+    are picked up as they arrive, oldest first.
     """
-    reader = spark.readStream.schema(schemas.RAW_TABLES[name]).option(
-        "pathGlobFilter", pattern or f"{name}.parquet")
+    reader = spark.readStream.schema(schemas.RAW_TABLES[name])
+    if pattern is None and is_folder(spark, table_path(folder, name)):
+        folder = table_path(folder, name)
+    else:
+        reader = reader.option("pathGlobFilter", pattern or f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.numeric import null_below_zero
 from funnelkit.functions.parsing import parse_timestamp
 from funnelkit.operators.cleaning import EVENT_KEY, VALID_EVENT_TYPES, dedup_keep_first
-from funnelkit.session import run_folder
+from funnelkit.session import job_folder
 from funnelkit.streaming.common import run_to_end, stream_raw
 
 CLEAN_EVENT_COLUMNS = ["event_id", "user_id", "event_type", "event_time", "event_value"]
@@ -51,7 +51,9 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None
     """A table written by a streaming job so far, or None before its first batch."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -67,7 +69,7 @@ def new_clean_events(batch: DataFrame, history: DataFrame | None, batch_id: int)
         .withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
     if history is None:
         return winners
-    months = winners.select("event_month").distinct()
+    months = F.broadcast(winners.select("event_month").distinct())  # a row for each month of the batch
     seen = history.where(F.col("batch_id") < batch_id).join(months, "event_month", "left_semi") \
         .select(*[F.col(k).alias(f"_seen_{k}") for k in EVENT_KEY])
     match = [winners[k].eqNullSafe(seen[f"_seen_{k}"]) for k in EVENT_KEY]
@@ -103,5 +105,5 @@ def clean_event_stream(spark: SparkSession, source_dir: str, out_dir: str, patte
 
 
 def events_stream_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the event log of ``data_dir`` through the cleaner into a new run folder."""
-    return clean_event_stream(spark, data_dir, run_folder(spark, "events_stream"))
+    """Stream the event log of ``data_dir`` through the cleaner into its lasting folder."""
+    return clean_event_stream(spark, data_dir, job_folder(spark, "events_stream", data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelkit.operators.funnel import FUNNEL_STAGES, funnel_from_counts
-from funnelkit.session import run_folder
+from funnelkit.session import job_folder
 from funnelkit.sources.tables import write_table
 from funnelkit.streaming.common import run_to_end, stream_raw
 from funnelkit.streaming.events import clean_event_rows
@@ -47,5 +47,5 @@ def funnel_stage_stream(spark: SparkSession, source_dir: str, out_dir: str, patt
 
 
 def funnel_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the event log of ``data_dir`` into a live funnel in a new run folder."""
-    return funnel_stage_stream(spark, data_dir, run_folder(spark, "funnel_stream"))
+    """Stream the event log of ``data_dir`` into a live funnel in its lasting folder."""
+    return funnel_stage_stream(spark, data_dir, job_folder(spark, "funnel_stream", data_dir))

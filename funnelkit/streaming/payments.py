@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.numeric import MONEY_TYPE, null_below_zero
 from funnelkit.functions.parsing import parse_timestamp, strip_spaces
 from funnelkit.operators.cohorts import SUCCESS_STATUSES
-from funnelkit.session import run_folder
+from funnelkit.session import job_folder
 from funnelkit.sources.tables import write_table
 from funnelkit.streaming.common import run_to_end, stream_raw
 
@@ -33,7 +33,7 @@ def start_payment_summary(spark: SparkSession, source_dir: str, out_dir: str, pa
     raw = stream_raw(spark, source_dir, "app_payments", pattern, max_files_per_trigger)
     ok = F.col("payment_status").isin(list(statuses))
     totals = clean_payment_rows(raw).dropDuplicates(["payment_id"]).agg(
-        F.sum(F.when(ok, F.col("amount")).otherwise(F.lit(0.0)).cast(MONEY_TYPE)).alias("_revenue"),
+        F.sum(F.coalesce(F.when(ok, F.col("amount")), F.lit(0.0)).cast(MONEY_TYPE)).alias("_revenue"),
         F.count_if(F.col("payment_status") == "failed").alias("failed_payments"),
         F.count_if(F.col("payment_status") == "pending").alias("pending_payments"),
     )
@@ -59,5 +59,5 @@ def payment_summary_stream(spark: SparkSession, source_dir: str, out_dir: str, p
 
 
 def payment_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the ledger of ``data_dir`` into a live summary in a new run folder."""
-    return payment_summary_stream(spark, data_dir, run_folder(spark, "payments_stream"))
+    """Stream the ledger of ``data_dir`` into a live summary in its lasting folder."""
+    return payment_summary_stream(spark, data_dir, job_folder(spark, "payments_stream", data_dir))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.cleaning import DEVICE_ALIASES, dedup_keep_first
 from funnelkit.functions.parsing import parse_decimal, parse_timestamp, strip_spaces
-from funnelkit.session import run_folder
+from funnelkit.session import job_folder
 from funnelkit.streaming.common import run_to_end, stream_raw
 from funnelkit.streaming.events import append_batch, read_stored
 
@@ -80,5 +80,5 @@ def user_merge_stream(spark: SparkSession, source_dir: str, out_dir: str, patter
 
 
 def users_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the user export of ``data_dir`` into a clean user table in a new run folder."""
-    return user_merge_stream(spark, data_dir, run_folder(spark, "users_merge"))
+    """Merge the user export of ``data_dir`` into a clean user table in its lasting folder."""
+    return user_merge_stream(spark, data_dir, job_folder(spark, "users_merge", data_dir))
