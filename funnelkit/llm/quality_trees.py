@@ -136,7 +136,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     known = known.where(F.pmod(F.xxhash64(id_col, F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     sample = docs.select(id_col, text_col).join(known, id_col)
     found = text_statistics(sample, id_col, text_col, ["__label"]).select(id_col, "statistics", "__label").toPandas().sort_values(id_col)
-    return train(np.array(found["statistics"].tolist()).reshape(len(found), -1), found["__label"].to_numpy(float))
+    return train(np.array(found["statistics"].tolist()).reshape(len(found), len(STATISTICS)), found["__label"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, forest: Forest, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
