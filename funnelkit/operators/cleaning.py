@@ -4,8 +4,8 @@ negative-value handling and median imputation.
 Every step is a column expression or a single aggregation, so the cleaners run as
 one scan with at most one shuffle each:
 
-* keep-first dedup is ``groupBy(keys).agg(min(struct(order, ...)))``, a hash
-  aggregation with map-side partial merge, rather than a sorted window, so a
+* keep-first dedup is an aggregation of each column by the smallest order value,
+  with map-side partial merge, rather than a window, so a
   key that holds a third of the rows is combined inside each map task before
   it is shuffled;
 * the median fill is a scalar subquery: Spark computes the medians once and

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import activation, behavior, cleaning, cohorts, funnel, quality, revenue, segments
+from funnelkit.operators import activation, behavior, cleaning, cohorts, funnel, quality, retries, revenue, segments
 from funnelkit.plans.cleaned import CleanTables
 
 # ---------------------------------------------------------------------------
@@ -301,3 +301,8 @@ revenue_by_plan = _revenue_segment("plan_type")
 def refund_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return revenue.refund_rate_by_plan(t.payments, t.users)
+
+
+def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return retries.payment_retry_recovery(t.events, t.users)
