@@ -10,7 +10,8 @@ the work is cut down first without losing a match:
    is the window's anchor.  Equal windows have equal anchors at equal places, so
    only windows whose anchor occurs twice can repeat.  Neighbouring windows
    mostly share an anchor; together they form a span, one row of a table.
-2. Spans that are equal as a whole need no further comparison.
+2. Spans that are equal as a whole need no further comparison; those of one text are
+   settled before any row leaves it.
 3. One copy of each remaining span is sent to the task of its anchor, which sorts
    the suffixes that start in the span's windows.  Prefix polynomial hashes and a
    binary search give the common extension of two suffixes, so a comparison takes
@@ -95,6 +96,21 @@ def find_spans(text: bytes, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarr
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def settle(spans: tuple[np.ndarray, ...]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, np.ndarray]]:
+    """Settle what repeats inside one text, so that a phrase said a thousand times leaves as one row.
+
+    Returns each different span once, with the number of its occurrences, and the
+    window starts of those that occur again, as runs (first, windows).
+    """
+    anchor, whole, start, windows, place = spans
+    _, first, inverse, count = np.unique(mix(anchor) ^ whole, return_index=True, return_inverse=True, return_counts=True)
+    again = np.flatnonzero(count[inverse] > 1)
+    begin, end = start[again], start[again] + windows[again]
+    new = np.concatenate([[True], begin[1:] != end[:-1]]) if len(again) else again.astype(bool)
+    runs = begin[new], end[np.append(np.flatnonzero(new)[1:], len(again)) - 1] - begin[new] if len(again) else begin
+    return (anchor[first], whole[first], start[first], windows[first], place[first], count), runs
+
+
 def _common(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes the suffixes at ``a`` and ``b`` share, up to ``limit``: a binary search over hashes."""
     low, high = np.zeros(len(a), np.int64), np.full(len(a), limit, np.int64)
@@ -218,17 +234,22 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 400, sorted_spans: int = S
     anchor_bytes = max(1, min_bytes // 3)
 
     def spans_of(batch: pa.RecordBatch) -> dict:
-        found = [find_spans(text, min_bytes, anchor_bytes) for text in utf8(batch["text"])]
-        row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-        anchor, whole, start, windows, place = (np.concatenate(x) for x in zip(*found))
-        return {"doc": batch["doc"].take(pa.array(row)), "anchor": anchor.view(np.int64), "whole": whole.view(np.int64), "start": start, "windows": windows, "place": place}
-
-    columns = f"doc {doc}, anchor bigint, whole bigint, start bigint, windows bigint, place bigint"
-    spans = written(map_batches(docs, spans_of, columns), "spans")
-    repeated = spans.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        found, runs = zip(*(settle(find_spans(text, min_bytes, anchor_bytes)) for text in utf8(batch["text"])))
+        row = np.concatenate([np.repeat(np.arange(len(x)), [len(f[0]) for f in x]) for x in (found, runs)])
+        anchor, whole, start, windows, place, copies = (np.concatenate(x) for x in zip(*found))
+        first, length = (np.concatenate(x) for x in zip(*runs))
+        known, blank = np.arange(len(row)) >= len(anchor), np.zeros(len(first), np.int64)
+        out = {k: np.concatenate([v.view(np.int64), blank]) for k, v in (("anchor", anchor), ("whole", whole), ("place", place), ("copies", copies))}
+        return {"doc": batch["doc"].take(pa.array(row)), "settled": known, "start": np.concatenate([start, first]), "windows": np.concatenate([windows, length])} | out
+
+    columns = f"doc {doc}, settled boolean, start bigint, windows bigint, anchor bigint, whole bigint, place bigint, copies bigint"
+    found = written(map_batches(docs, spans_of, columns), "spans")
+    spans, settled = found.where("not settled").drop("settled"), found.where("settled")
+    repeated = spans.groupBy("anchor").agg(F.sum("copies").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
     shared = written(spans.join(repeated.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchor"), "shared-spans")
-    copies = shared.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.max("differ").alias("differ"), F.min(F.struct("doc", "start", "windows", "place")).alias("one"))
+    copies = shared.groupBy("anchor", "whole").agg(F.sum("copies").alias("copies"), F.max("differ").alias("differ"), F.min(F.struct("doc", "start", "windows", "place")).alias("one"))
     whole = shared.join(copies.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"])
+    whole = whole.select("doc", "start", "windows").unionByName(settled.select("doc", "start", "windows"))
     whole = whole.select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("windows") - 1 + min_bytes).alias("end"))
 
     apart = copies.where("differ").select("anchor", "one.*")
