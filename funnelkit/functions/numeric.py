@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,3 +71,13 @@ def micros_since_epoch(c: Column | str) -> Column:
 
 def _seconds_interval(start: Column | str, end: Column | str) -> Column:
     return (_col(end) - _col(start)).cast("interval second").cast("decimal(38,6)")
+
+
+def approx_distinct(column: str, rsd: float) -> Column:
+    """Aggregate: estimated number of distinct non-NULL values, with a relative error of about ``rsd``.
+
+    A sketch of fixed size.  ``approx_count_distinct`` keeps its registers as
+    hundreds of aggregation columns at this precision, which costs more than the count.
+    """
+    registers = min(21, max(4, math.ceil(2 * math.log2(0.84 / rsd))))
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, registers)), F.lit(0)).cast("double")

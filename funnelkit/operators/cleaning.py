@@ -159,6 +159,18 @@ def clean_users(raw: DataFrame, order_by: str = "load_seq") -> DataFrame:
     return out.select("user_id", "signup_date", "country", "device", "traffic_source", "age", "plan_type")
 
 
+def valid_events(raw: DataFrame) -> DataFrame:
+    """Events with a parsed time and a valid type, repeats included.
+
+    Enough for counts of distinct users, which repeated events can't change.
+    """
+    return (
+        raw.transform(coerce_timestamp, "event_time")
+        .transform(require_not_null, ["event_time"])
+        .transform(keep_allowed, "event_type", VALID_EVENT_TYPES)
+    )
+
+
 def clean_events(raw: DataFrame, order_by: str = "event_id") -> DataFrame:
     """Clean the event log.
 
@@ -168,12 +180,7 @@ def clean_events(raw: DataFrame, order_by: str = "event_id") -> DataFrame:
     the type is part of the dedup key, so the result is the same and fewer rows
     are shuffled.
     """
-    parsed = (
-        raw.transform(coerce_timestamp, "event_time")
-        .transform(require_not_null, ["event_time"])
-        .transform(keep_allowed, "event_type", VALID_EVENT_TYPES)
-    )
-    firsts = dedup_keep_first(parsed.select("event_id", "user_id", "event_type", "event_time", "event_value"),
+    firsts = dedup_keep_first(valid_events(raw).select("event_id", "user_id", "event_type", "event_time", "event_value"),
                               list(EVENT_KEY), order_by)
     return firsts.transform(null_negatives, ["event_value"])
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelkit.functions.numeric import elapsed_seconds, ratio, round_half_even
+from funnelkit.functions.numeric import approx_distinct, elapsed_seconds, ratio, round_half_even
 from funnelkit.operators.cleaning import CLEAN_CTES_SQL
 from funnelkit.operators.cohorts import SUCCESS_STATUSES, paid_users_ledger
 from funnelkit.operators.medians import group_medians
@@ -55,11 +55,11 @@ def stage_user_counts(events: DataFrame, event_types: Sequence[str]) -> DataFram
 
 
 def approx_stage_user_counts(events: DataFrame, event_types: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per event type (fixed memory per group)."""
+    """HyperLogLog estimate of distinct users per event type (fixed memory per group)."""
     return (
         events.where(F.col("event_type").isin(list(event_types)) & F.col("user_id").isNotNull())
         .groupBy("event_type")
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("users"))
+        .agg(approx_distinct("user_id", rsd).alias("users"))
     )
 
 

@@ -1,31 +1,27 @@
-"""Exact medians without gathering every distinct value in one task.
+"""Exact medians without gathering a table's values in one task.
 
 Spark's exact ``median`` merges one counter per distinct value in its final
-task, which is unbounded for continuous data.  Here the median is found in
-three distributed passes over the values in long form (column name, value):
-
-1. per column, a count and a quantile sketch (``percentile_approx``, rank error
-   at most n / accuracy) give values ``lo`` and ``hi`` just below and above the
-   middle ranks;
-2. a count of values below ``lo`` and up to ``hi`` checks that the bracket
-   really holds the middle ranks (if it did not, the bracket widens to all
-   values, so the result is exact either way);
-3. only the values inside the bracket — about 4 / accuracy of the rows — are
-   counted per distinct value and ranked, and the one or two middle values are
-   read off (their mean for an even count).
-
-The per-column bounds form a table of one row per column, attached to the
-values with a broadcast equi-join on the column name.
+task, which is unbounded for continuous data.  Here one scan is enough:
+
+1. rows are counted per distinct value, combined before the shuffle;
+2. these counts are added up per value range.  Ranges are narrow (a fixed share
+   of the value they hold), so a column has a bounded number of them, and running
+   totals over them show which one or two hold the middle ranks;
+3. only the distinct values inside those ranges are ranked, and the one or two
+   middle values are read off (their mean for an even count).
+
+Steps 2 and 3 read the same shuffled counts, so the input isn't read again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
+RANGES = 10_000
+"""Ranges a value's growth by a factor of e is cut into: more ranges hold fewer values each."""
 
 
 def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -33,41 +29,33 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(F.inline(pairs)).where(F.col("_v").isNotNull())
 
 
-def _long_medians(values: DataFrame, accuracy: int) -> DataFrame:
-    """Exact median of ``_v`` per ``_col`` of a long (``_col``, ``_v``) frame: rows (``_col``, ``_m``).
+def _value_range(value: Column, ranges: int) -> Column:
+    """Number of the range of a value; never falls as values rise, NaN is above all."""
+    number = F.floor(F.signum(value) * F.log1p(F.abs(value)) * ranges)
+    # Never NULL: a filter for it would change the plan of the counts, and Spark would compute them twice.
+    return F.when(F.isnan(value), F.lit(2**63 - 1)).otherwise(F.coalesce(number, F.lit(0)))
 
-    The per-key bounds are broadcast, so the keys must be a small fixed set
-    (column names, funnel stages), never a key that grows with the data.
-    """
-    delta = 2.0 / accuracy
-    probes = [max(0.5 - delta, 0.0), min(0.5 + delta, 1.0)]
-
-    # Pass 1: count and bracket per key.
-    sketch = values.groupBy("_col").agg(
-        F.count("*").alias("_n"), F.percentile_approx("_v", probes, accuracy).alias("_q"),
-    ).select(
-        "_col", "_n", F.col("_q").getItem(0).alias("_lo"), F.col("_q").getItem(1).alias("_hi"),
-        F.floor((F.col("_n") - 1) / 2).alias("_k1"), F.floor(F.col("_n") / 2).alias("_k2"),
-    )
 
-    # Pass 2: does each bracket hold the middle ranks?
-    cover = values.join(F.broadcast(sketch), "_col").groupBy("_col").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v") <= F.col("_hi")).alias("_upto"),
-    )
-    held = (F.col("_below") <= F.col("_k1")) & (F.col("_upto") > F.col("_k2"))
-    bounds = sketch.join(cover, "_col").select(
-        "_col", "_k1", "_k2",
-        F.when(held, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_low"),
-        F.when(held, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_high"),
-        F.when(held, F.col("_below")).otherwise(F.lit(0)).alias("_base"),
-    )
+def _long_medians(values: DataFrame, ranges: int) -> DataFrame:
+    """Exact median of ``_v`` per ``_col`` of a long (``_col``, ``_v``) frame: rows (``_col``, ``_m``).
 
-    # Pass 3: rank the distinct values inside each bracket.
-    inside = values.join(F.broadcast(bounds), "_col").where(F.col("_v").between(F.col("_low"), F.col("_high")))
-    counts = inside.groupBy("_col", "_v", "_k1", "_k2", "_base").agg(F.count("*").alias("_c"))
-    running = Window.partitionBy("_col").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.withColumn("_upto", F.sum("_c").over(running) + F.col("_base"))
+    The middle ranges are broadcast, at most two per key, so the keys must be a small
+    fixed set (column names, funnel stages), never a key that grows with the data.
+    """
+    counts = values.groupBy("_col", "_v").agg(F.count("*").alias("_c")).withColumn("_range", _value_range(F.col("_v"), ranges))
+
+    whole = Window.partitionBy("_col")
+    totals = counts.groupBy("_col", "_range").agg(F.sum("_c").alias("_n"))
+    totals = totals.select("_col", "_range", "_n", F.sum("_n").over(whole).alias("_all"),
+                           F.sum("_n").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"))
+    middle = totals.select(
+        "_col", "_range", (F.col("_upto") - F.col("_n")).alias("_below"), "_upto",
+        F.floor((F.col("_all") - 1) / 2).alias("_k1"), F.floor(F.col("_all") / 2).alias("_k2"),
+    ).where((F.col("_upto") > F.col("_k1")) & (F.col("_below") <= F.col("_k2"))).drop("_upto")
+
+    inside = counts.join(F.broadcast(middle), ["_col", "_range"])
+    running = Window.partitionBy("_col", "_range").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = inside.withColumn("_upto", F.sum("_c").over(running) + F.col("_below"))
     middles = ranked.groupBy("_col").agg(
         F.min_by("_v", F.when(F.col("_upto") > F.col("_k1"), F.col("_upto"))).alias("_a"),
         F.min_by("_v", F.when(F.col("_upto") > F.col("_k2"), F.col("_upto"))).alias("_b"),
@@ -75,19 +63,19 @@ def _long_medians(values: DataFrame, accuracy: int) -> DataFrame:
     return middles.select("_col", ((F.col("_a") + F.col("_b")) / 2).alias("_m"))
 
 
-def exact_medians(df: DataFrame, cols: Sequence[str], accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def exact_medians(df: DataFrame, cols: Sequence[str], ranges: int = RANGES) -> DataFrame:
     """One row with the exact median of each column (NULLs skipped; NULL without values)."""
     cols = list(cols)
-    per_col = _long_medians(_long_values(df, cols), accuracy)
+    per_col = _long_medians(_long_values(df, cols), ranges)
     return per_col.agg(*[F.max(F.when(F.col("_col") == c, F.col("_m"))).alias(c) for c in cols])
 
 
-def group_medians(df: DataFrame, group: str, value: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def group_medians(df: DataFrame, group: str, value: str, ranges: int = RANGES) -> DataFrame:
     """Exact median of ``value`` per value of ``group`` (NULL values skipped): rows (group, median).
 
-    Meant for a small, fixed set of groups such as funnel stages: the per-group
-    bounds travel to every task.  Groups without a value get no row.
+    Meant for a small, fixed set of groups such as funnel stages: the middle
+    ranges of each group travel to every task.  Groups without a value get no row.
     """
     values = df.select(F.col(group).alias("_col"), F.col(value).cast("double").alias("_v")).where(
         F.col("_col").isNotNull() & F.col("_v").isNotNull())
-    return _long_medians(values, accuracy).select(F.col("_col").alias(group), F.col("_m").alias("median"))
+    return _long_medians(values, ranges).select(F.col("_col").alias(group), F.col("_m").alias("median"))

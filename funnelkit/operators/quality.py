@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelkit.functions.numeric import approx_distinct
 from funnelkit.operators.cleaning import CLEAN_CTES_SQL, EVENT_KEY, VALID_EVENT_TYPES
 
 USER_METRICS = ("rows", "null_signup_date", "null_age", "null_plan_type", "duplicate_user_ids")
@@ -126,10 +127,10 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def distinct_users_by_table(tables: Mapping[str, DataFrame], approximate: bool = False,
                             rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL ``user_id`` per table, exact or as a HyperLogLog++ estimate
+    """Distinct non-NULL ``user_id`` per table, exact or as a HyperLogLog estimate
     (fixed memory per task, relative error about ``rsd``)."""
     if approximate:
-        agg = F.approx_count_distinct("user_id", rsd).cast("double").alias("users_estimate")
+        agg = approx_distinct("user_id", rsd).alias("users_estimate")
     else:
         agg = F.count_distinct("user_id").alias("users")
     frames = [df.select("user_id").agg(agg).select(F.lit(name).alias("table_name"), "*")

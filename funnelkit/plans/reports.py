@@ -59,7 +59,8 @@ def distinct_users_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_users_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
-    return quality.distinct_users_by_table({"users": t.users, "events": t.events, "payments": t.payments},
+    events = cleaning.valid_events(t.raw("app_events"))
+    return quality.distinct_users_by_table({"users": t.users, "events": events, "payments": t.payments},
                                            approximate=True)
 
 
@@ -131,7 +132,7 @@ def funnel_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_stages_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return funnel.funnel_stages_approx(CleanTables(spark, data_dir).events)
+    return funnel.funnel_stages_approx(cleaning.valid_events(CleanTables(spark, data_dir).raw("app_events")))
 
 
 def funnel_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 import pytest
 
+from funnelkit.operators.cleaning import column_medians, sessions_with_valid_start
 from funnelkit.plans import reports as R
+from funnelkit.sources.tables import read_raw
 from tests.helpers import data_dir
 
 BATCH_REPORTS = [
@@ -41,3 +43,20 @@ def test_stage_reports_read_three_event_columns(spark, report):
     assert events
     for line in events:
         assert "ReadSchema: struct<user_id:bigint,event_type:string,event_time:string>" in line
+
+
+def test_session_medians_read_the_sessions_once(spark):
+    medians = column_medians(sessions_with_valid_start(read_raw(spark, data_dir("sf0.001"), "app_sessions")),
+                             ["session_duration_sec", "pages_viewed"])
+    assert medians.collect()
+    final = plan_text(medians).split("Initial Plan")[0]
+    assert final.count("app_sessions.parquet") == 1
+    assert "Reused" in final
+
+
+@pytest.mark.parametrize("report", [R.funnel_stages_approx, R.approx_distinct_users_by_table], ids=["funnel", "tables"])
+def test_estimates_count_events_before_any_dedup(spark, report):
+    plan = plan_text(report(spark, data_dir("sf0.001")))
+    events = [line for line in plan.splitlines() if "app_events.parquet" in line and "ReadSchema" in line]
+    assert events
+    assert all("event_id" not in line for line in events)
