@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 from funnelkit.llm.shared import MASK64, groups_of, map_batches, mix, row_key, type_of, utf8, written
 
 BASE = 0x9E3779B97F4A7C15
-PIECE = 1 << 20
+PIECE = 1 << 18
 """Window starts handled at once, so that memory doesn't follow the length of a text."""
-SORT_BYTES = 3 << 19
+SORT_BYTES = 3 << 17
 SORTED_SPANS = 3_000
 """Different spans of one anchor that a single task sorts; beyond it windows are counted."""
 
