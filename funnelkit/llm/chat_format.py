@@ -78,12 +78,18 @@ MARK = re.compile(r"([\[<])(\\*)(/?INST\]|/?s>)")
 ESCAPED = re.compile(r"([\[<])\\(\\*)(/?INST\]|/?s>)")
 
 
-def field_paths(value: object, path: str = "") -> set[str]:
+def field_paths(value: object, path: str = "", found: set[str] | None = None) -> set[str]:
+    """The paths of all fields of a record; the items of a list share one path."""
+    found = set() if found is None else found
+    if path:
+        found.add(path)
     if isinstance(value, dict):
-        return set().union(*(field_paths(v, f"{path}.{k}" if path else k) for k, v in value.items()), {path} if path else set())
-    if isinstance(value, list):
-        return set().union(*(field_paths(v, f"{path}[]") for v in value), {path})
-    return {path}
+        for name, part in value.items():
+            field_paths(part, f"{path}.{name}" if path else name, found)
+    elif isinstance(value, list):
+        for part in value:
+            field_paths(part, f"{path}[]", found)
+    return found
 
 
 class Reader:
