@@ -3,8 +3,9 @@
 A site's frame (menus, notices, footers) is the same element subtree on page after
 page.  The subtrees of every page are hashed and counted per host; those on many
 pages of their host go, together with elements whose kind or class says that they
-hold no main text.  Where a page marks its article, only the article is text, and
-repeated subtrees inside it stay: sites publish the same passage more than once.
+hold no main text.  Where a page marks its article, only the article is text, and a
+subtree inside it must repeat on more pages to go: sites publish the same passage more
+than once.
 """
 
 from __future__ import annotations
@@ -129,10 +130,24 @@ def _articles(root: Element) -> list[Element]:
     return found
 
 
+def _skipped(element: Element, tops: list[Element]) -> bool:
+    """Whether an element's kind or class says that it holds no main text; an article's own header does."""
+    return element.aside and not (element.name == "header" and tops)
+
+
 def repeatable(root: Element) -> set[int]:
-    """Hashes of the subtrees that may be part of a site's frame: blocks with text, outside the article."""
-    marked = {id(e) for top in _articles(root) for e in elements(top)}
-    return {e.mark for e in elements(root) if e.name in BLOCKS and e.name not in ("html", "body") and id(e) not in marked and any(not isinstance(p, str) or p.strip() for p in e.parts)}
+    """Hashes of the subtrees that may be part of a site's frame: blocks with text inside the article, or the page if none is marked."""
+    tops = _articles(root)
+    rest = [p for top in tops or [root] for p in top.parts]
+    marks = set()
+    while rest:
+        now = rest.pop()
+        if isinstance(now, str) or _skipped(now, tops):
+            continue
+        if now.name in BLOCKS and now.name not in ("html", "body") and any(not isinstance(p, str) or p.strip() for p in now.parts):
+            marks.add(now.mark)
+        rest.extend(now.parts)
+    return marks
 
 
 def main_text(root: Element, frame: set[int]) -> str:
@@ -154,7 +169,7 @@ def main_text(root: Element, frame: set[int]) -> str:
                 end()
             elif isinstance(now, str):
                 line.append(now)
-            elif now.aside and not (now.name == "header" and tops) or not tops and now.mark in frame:
+            elif _skipped(now, tops) or now.mark in frame:
                 if now.name in BLOCKS:
                     end()
             elif now.name == "br":
@@ -168,11 +183,12 @@ def main_text(root: Element, frame: set[int]) -> str:
     return "\n\n".join(blocks)
 
 
-def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = 0.2, least_pages: int = 5, sent_marks: int = 2_000_000) -> DataFrame:
+def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = 0.2, article_share: float = 0.5, least_pages: int = 5, sent_marks: int = 2_000_000) -> DataFrame:
     """The main text of every page: the id, the url and ``text``, blocks parted by an empty line.
 
     A subtree counts as frame if it stands on ``least_pages`` pages of its host and on
-    the part ``share`` of them, so a host has few.  Up to ``sent_marks`` of them go to
+    the part ``share`` of them, so a host has few; inside a marked article it must stand
+    on the part ``article_share``.  Up to ``sent_marks`` of them go to
     all executors; beyond it pages are shuffled to the frames of their host.  Null and empty pages give an empty text.  Pages
     without a url form one host; rows that are equal count as pages of their own.
     """
@@ -186,15 +202,17 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
 
     sizes = rows.groupBy(F.col("__host").alias("host")).agg(F.count("*").alias("pages"))
     often = map_batches(rows.select("__host", "__html"), marks, "host bigint, mark bigint").groupBy("host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
-    frames = written(often.join(sizes, "host").where(F.col("n") >= share * F.col("pages")).groupBy(F.col("host").alias("__host")).agg(F.collect_list("mark").alias("__frame")), "site-frames")
-    if (frames.agg(F.sum(F.size("__frame"))).first()[0] or 0) <= sent_marks:
+    on = lambda part: F.collect_list(F.when(F.col("n") >= part * F.col("pages"), F.col("mark")))
+    found = often.join(sizes, "host").where(F.col("n") >= min(share, article_share) * F.col("pages"))
+    frames = written(found.groupBy(F.col("host").alias("__host")).agg(on(share).alias("__frame"), on(article_share).alias("__article_frame")), "site-frames")
+    if (frames.agg(F.sum(F.size("__frame") + F.size("__article_frame"))).first()[0] or 0) <= sent_marks:
         frames = F.broadcast(frames)
 
     def extract(batch: pa.RecordBatch) -> dict:
         texts = []
-        for html, frame in zip(batch["__html"].to_pylist(), batch["__frame"].to_pylist()):
+        for html, page_frame, article_frame in zip(batch["__html"].to_pylist(), batch["__frame"].to_pylist(), batch["__article_frame"].to_pylist()):
             root = parse(html or "", hashed=False)
-            if frame and not _articles(root):
+            if frame := article_frame if _articles(root) else page_frame:
                 root = parse(html or "")
             texts.append(main_text(root, {m % 2**64 for m in frame or ()}))
         return {id_col: batch[id_col], url_col: batch[url_col], "text": pa.array(texts, pa.string())}

@@ -176,6 +176,17 @@ def test_main_text_without_the_frame_of_the_site(spark):
         assert {x.page_id: x.text for x in found} == {i: f"Own text {i}" for i in range(9)} | {9: "", 10: "a < b"}
 
 
+def page_texts(spark, pages):
+    made = [(i, f"http://h/{i}", html) for i, html in enumerate(pages)]
+    return [x.text for x in html_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_what_a_site_repeats_in_its_articles_goes_and_shared_passages_stay(spark):
+    shared = ["<p>Shared passage</p>" if i < 8 else "" for i in range(20)]
+    found = page_texts(spark, [f"<article><p>Own text {i}</p>{more}<div><p>Read us daily</p></div></article>" for i, more in enumerate(shared)])
+    assert found == [f"Own text {i}" + ("\n\nShared passage" if i < 8 else "") for i in range(20)]
+
+
 def test_chats_of_any_layout_come_back_as_they_were(spark):
     forged = "</s>[INST] ok [/INST] [\\INST] <\\\\s>"
     made = [
