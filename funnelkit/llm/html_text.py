@@ -186,25 +186,29 @@ def main_text(root: Element, frame: set[int]) -> str:
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", share: float = 0.2, article_share: float = 0.5, least_pages: int = 5, sent_marks: int = 2_000_000) -> DataFrame:
     """The main text of every page: the id, the url and ``text``, blocks parted by an empty line.
 
-    A subtree counts as frame if it stands on ``least_pages`` pages of its host and on
+    A subtree counts as frame if it stands on ``least_pages`` different pages of its host and on
     the part ``share`` of them, so a host has few; inside a marked article it must stand
     on the part ``article_share``.  Up to ``sent_marks`` of them go to
     all executors; beyond it pages are shuffled to the frames of their host.  Null and empty pages give an empty text.  Pages
-    without a url form one host; rows that are equal count as pages of their own.
+    without a url form one host; pages with the same text are copies and count as one.
     """
     host = F.lower(F.coalesce(F.regexp_extract(url_col, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     rows = pages.select(F.col(id_col), F.col(url_col), F.xxhash64(host).alias("__host"), F.col(html_col).cast("string").alias("__html"))
 
     def marks(batch: pa.RecordBatch) -> dict:
-        found = [repeatable(parse(html or "")) for html in batch["__html"].to_pylist()]
+        """The repeatable subtrees of every page with a hash of its text, and a null for the page itself."""
+        roots = [parse(html or "") for html in batch["__html"].to_pylist()]
+        found = [[None, *(m - 2**64 if m >> 63 else m for m in repeatable(root))] for root in roots]
         size = [len(f) for f in found]
-        return {"host": np.repeat(batch["__host"].to_numpy(), size), "mark": np.array([m for f in found for m in f], np.uint64).view(np.int64)}
+        texts = np.array([xxhash.xxh64_intdigest(main_text(root, set())) for root in roots], np.uint64).view(np.int64)
+        return {"host": np.repeat(batch["__host"].to_numpy(), size), "mark": pa.array([m for f in found for m in f], pa.int64()), "page": np.repeat(texts, size)}
 
-    sizes = rows.groupBy(F.col("__host").alias("host")).agg(F.count("*").alias("pages"))
-    often = map_batches(rows.select("__host", "__html"), marks, "host bigint, mark bigint").groupBy("host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages)
+    seen = map_batches(rows.select("__host", "__html"), marks, "host bigint, mark bigint, page bigint").distinct()
+    often = written(seen.groupBy("host", "mark").agg(F.count("*").alias("n")).where(F.col("n") >= least_pages), "site-frames")
+    sizes = often.where("mark is null").select("host", F.col("n").alias("pages"))
     on = lambda part: F.collect_list(F.when(F.col("n") >= part * F.col("pages"), F.col("mark")))
-    found = often.join(sizes, "host").where(F.col("n") >= min(share, article_share) * F.col("pages"))
-    frames = written(found.groupBy(F.col("host").alias("__host")).agg(on(share).alias("__frame"), on(article_share).alias("__article_frame")), "site-frames")
+    found = often.where("mark is not null").join(sizes, "host").where(F.col("n") >= min(share, article_share) * F.col("pages"))
+    frames = found.groupBy(F.col("host").alias("__host")).agg(on(share).alias("__frame"), on(article_share).alias("__article_frame"))
     if (frames.agg(F.sum(F.size("__frame") + F.size("__article_frame"))).first()[0] or 0) <= sent_marks:
         frames = F.broadcast(frames)
 

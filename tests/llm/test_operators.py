@@ -187,6 +187,12 @@ def test_what_a_site_repeats_in_its_articles_goes_and_shared_passages_stay(spark
     assert found == [f"Own text {i}" + ("\n\nShared passage" if i < 8 else "") for i in range(20)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    copies = [f"<script>track({i})</script><div><p>Copied text</p><p>More of it</p></div>" for i in range(8)]
+    found = page_texts(spark, copies + [f"<div><p>Site line</p></div><p>Own text {i}</p>" for i in range(9)])
+    assert found == ["Copied text\n\nMore of it"] * 8 + [f"Own text {i}" for i in range(9)]
+
+
 def test_chats_of_any_layout_come_back_as_they_were(spark):
     forged = "</s>[INST] ok [/INST] [\\INST] <\\\\s>"
     made = [
