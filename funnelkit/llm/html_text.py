@@ -44,6 +44,8 @@ class Element:
     name: str
     aside: bool = False
     main: bool = False
+    worded: bool = False
+    """Whether it is aside by its class, id or role alone."""
     parts: list = field(default_factory=list)
     mark: int = 0
     """Hash of the subtree, once it is closed."""
@@ -96,7 +98,9 @@ def parse(html: str, hashed: bool = True) -> Element:
         if name == "body" and any(e.name == "head" for e in path):
             close(next(i for i, e in enumerate(path) if e.name == "head"))
         says = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(found[3])) if "=" in found[3] else ""
-        new = Element(name, aside=name in FRAME or name in RAW or bool(says and name not in ("html", "body") and ASIDE.search(says)), main=name in MAIN or says == "main")
+        kind = name in FRAME or name in RAW
+        worded = bool(says) and not kind and name not in ("html", "body") and _says_aside(name, says)
+        new = Element(name, aside=kind or worded, main=name in MAIN or says == "main", worded=worded)
         path[-1].parts.append(new)
         if name in RAW:
             end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.I).search(html, at)
@@ -108,9 +112,59 @@ def parse(html: str, hashed: bool = True) -> Element:
             path.append(new)
     text(len(html))
     close(0)
+    _keep_article(root)
     return root
 
 
+def _says_aside(name: str, says: str) -> bool:
+    """Whether class words mark an aside; on an article only whole names do, as comments-open is a state of it."""
+    return any(ASIDE.fullmatch(w) for w in says.split()) if name == "article" else bool(ASIDE.search(says))
+
+
+def _marked(top: Element) -> list[tuple[Element, list[Element]]]:
+    """The outermost marked elements below ``top``, each with the elements down to it that are aside by their words."""
+    rest, found = [(top, [])], []
+    while rest:
+        now, words = rest.pop()
+        if now.worded and now is not top:
+            words = [*words, now]
+        if now.main and now is not top:
+            found.append((now, words))
+        elif now is top or not now.aside or now.worded or now.name == "form":
+            rest.extend((p, words) for p in reversed(now.parts) if isinstance(p, Element))
+    return found
+
+
+def _size(top: Element) -> int:
+    """Characters of text in an element, without what is aside in it."""
+    rest, size = [top], 0
+    while rest:
+        for part in rest.pop().parts:
+            if isinstance(part, str):
+                size += len(part.strip())
+            elif not part.aside:
+                rest.append(part)
+    return size
+
+
+def _keep_article(root: Element) -> None:
+    """Void the words of elements that are or hold the page's own article, such as has-sidebar.
+
+    That is a main element, or else the longest article.  An article shorter than the
+    text left without it is a comment or a teaser, and the words on it hold.
+    """
+    rest = [root]
+    while rest:
+        top = rest.pop()
+        found = _marked(top)
+        if any(words for _, words in found):
+            own, words = max(found, key=lambda f: (f[0].name != "article", _size(f[0])))
+            if own.name != "article" or _size(own) >= _size(top):
+                for element in words:
+                    element.aside = element.worded = False
+        rest.extend(element for element, _ in found if element.name != "article")
+
+
 def elements(top: Element) -> Iterator[Element]:
     rest = [top]
     while rest:

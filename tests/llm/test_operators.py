@@ -187,6 +187,21 @@ def test_what_a_site_repeats_in_its_articles_goes_and_shared_passages_stay(spark
     assert found == [f"Own text {i}" + ("\n\nShared passage" if i < 8 else "") for i in range(20)]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout has-sidebar'><article>Own text</article><div class=sidebar>x</div></div>",
+        "<div class='layout has-sidebar'><main>Own text</main></div><div class=related><article>A longer teaser</article></div>",
+        "<main><div class=has-sidebar><article>Own text</article><div class=sidebar>x</div></div></main>",
+        "<article class='post comments-open'>Own text<div class=comments><article>A longer comment</article></div></article>",
+        "<article>Own text</article><div id=comments><article class=comment>Short</article></div>",
+        "<div>Own text</div><div id=comments><article class=comment>Short</article></div>",
+    ],
+)
+def test_class_words_never_discard_the_article(page):
+    assert html_text.main_text(html_text.parse(page), set()) == "Own text"
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     copies = [f"<script>track({i})</script><div><p>Copied text</p><p>More of it</p></div>" for i in range(8)]
     found = page_texts(spark, copies + [f"<div><p>Site line</p></div><p>Own text {i}</p>" for i in range(9)])
