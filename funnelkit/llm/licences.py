@@ -47,12 +47,23 @@ Redistribution and use in source and binary forms, with or without modification,
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+NOTICE = (
+    r"(?im)^[^\S\n]*(?:copyright\b[\s:,]*(?:\(c\)|©|&copy;|[<\[{]|\d{4}\b)|\(c\)\s*(?:copyright\b|[<\[{]|\d{4}\b)|©"
+    r"|(?-i:Copyright[^\S\n]+(?!Holder|Owner|Notice|Licen[cs]e|Law|Act\b)\p{Lu}))[^\n]*"
+)
+"""A line that says who holds the copyright, not licence text that a line break left beginning with the word."""
+RESERVED = r"(?i)\ball\s+rights\s+reserved\b\.?"
+LIST_MARK = r"(?m)(?:^|(?<=\s))(?:\d{1,2}[.)]|[*•-])(?=\s)"
+"""Anywhere, since a line break may come before any number."""
+
 KNOWN = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2}
 
 
 def canonical(text: Column) -> Column:
     """A text without what licences vary in: copyright lines, list marks, case, punctuation, white space, spelling."""
-    lines = F.regexp_replace(text, r"(?im)^[^\S\n]*(?:(?:copyright|\(c\)|©)[^\n]*|(?:\d{1,2}[.)]|[*•-])[^\S\n])", " ")
+    lines = text
+    for varying in (RESERVED, NOTICE, LIST_MARK):
+        lines = F.regexp_replace(lines, varying, " ")
     words = F.filter(F.split(F.lower(lines), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     same = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
     return F.array_join(F.transform(words, lambda w: F.coalesce(F.try_element_at(same, w), w)), " ")

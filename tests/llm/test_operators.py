@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -247,6 +248,17 @@ def test_whole_licences_are_known_in_other_typography(spark):
     assert {x.doc_id: x.licence for x in found} == {1: "MIT", 2: "ISC", 3: None, 4: None, 5: None, 6: None}
 
 
+def test_licences_are_known_at_any_line_width(spark):
+    made = []
+    for name, text in licences.KNOWN.items():
+        text = text.replace("<year>", "2031").replace("<copyright holders>", "Someone\nAll rights reserved.")
+        for width in range(60, 101):
+            lines = [textwrap.fill(line, width) if len(line) > width else line for line in text.split("\n")]
+            made.append((f"{name} {width}", "\n".join(lines)))
+    found = licences.match_licences(spark.createDataFrame(made, "doc_id string, text string"), licences.known_licences(spark)).collect()
+    assert [x.doc_id for x in found if x.licence != x.doc_id.split()[0]] == [] and len(found) == len(made)
+
+
 def test_empty_tables(spark):
     docs, pages = spark.createDataFrame([], DOCS), spark.createDataFrame([], "page_id long, url string, html string")
     assert remove_repeated_text(docs).count() == simhash_groups(docs).count() == html_text.extract_text(pages).count() == 0
