@@ -6,6 +6,8 @@ whole forms are joined.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,22 +49,30 @@ Redistribution and use in source and binary forms, with or without modification,
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
 
+BSD_3 = BSD_2.replace("BSD 2-Clause", "BSD 3-Clause").replace(
+    "\n\nTHIS SOFTWARE",
+    "\n\n3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n\nTHIS SOFTWARE",
+)
+
 NOTICE = (
     r"(?im)^[^\S\n]*(?:copyright\b[\s:,]*(?:\(c\)|©|&copy;|[<\[{]|\d{4}\b)|\(c\)\s*(?:copyright\b|[<\[{]|\d{4}\b)|©"
     r"|(?-i:Copyright[^\S\n]+(?!Holder|Owner|Notice|Licen[cs]e|Law|Act\b)\p{Lu}))[^\n]*"
 )
 """A line that says who holds the copyright, not licence text that a line break left beginning with the word."""
 RESERVED = r"(?i)\ball\s+rights\s+reserved\b\.?"
+ADDRESS = r"(?i)<?\bhttps?://[^\s>]*>?"
 LIST_MARK = r"(?m)(?:^|(?<=\s))(?:\d{1,2}[.)]|[*•-])(?=\s)"
 """Anywhere, since a line break may come before any number."""
 
-KNOWN = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2}
+LONG = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+KNOWN = {"MIT": MIT, "ISC": ISC, "BSD-2-Clause": BSD_2, "BSD-3-Clause": BSD_3} | {name: files("funnelkit.llm").joinpath("licence_texts", f"{name}.txt").read_text("utf-8") for name in LONG}
+END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
-    """A text without what licences vary in: copyright lines, list marks, case, punctuation, white space, spelling."""
+    """A text without what licences vary in: copyright lines, web addresses, list marks, case, punctuation, white space, spelling."""
     lines = text
-    for varying in (RESERVED, NOTICE, LIST_MARK):
+    for varying in (RESERVED, ADDRESS, NOTICE, LIST_MARK):
         lines = F.regexp_replace(lines, varying, " ")
     words = F.filter(F.split(F.lower(lines), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     same = F.create_map(*(F.lit(x) for pair in SPELLINGS.items() for x in pair))
@@ -74,7 +84,9 @@ def digest_of(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([*KNOWN.items()], "licence string, text string")
+    """The texts of ``KNOWN``, those with advice on their use after the terms also without it."""
+    short = [(name, text[: text.index(END)] + end) for name, text in KNOWN.items() if END in text for end in ("", END)]
+    return spark.createDataFrame([*KNOWN.items(), *short], "licence string, text string")
 
 
 def match_licences(docs: DataFrame, licences: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

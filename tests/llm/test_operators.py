@@ -251,14 +251,20 @@ def test_whole_licences_are_known_in_other_typography(spark):
 def test_licences_are_known_at_any_line_width(spark):
     made = []
     for name, text in licences.KNOWN.items():
-        text = text.replace("<year>", "2031").replace("<copyright holders>", "Someone\nAll rights reserved.")
-        for width in range(60, 101):
-            lines = [textwrap.fill(line, width) if len(line) > width else line for line in text.split("\n")]
-            made.append((f"{name} {width}", "\n".join(lines)))
+        text = re.sub("<year>,? <copyright holders>", "2031 Someone\nAll rights reserved.", text)
+        parts = [p if re.search(r"copyright \(c\)", p, re.I) else " ".join(p.split()) for p in re.split(r"\n\s*\n", text)]
+        made += [(f"{name} {width}", "\n\n".join("\n".join(textwrap.fill(line, width, break_on_hyphens=False) for line in p.split("\n")) for p in parts)) for width in range(60, 101)]
     found = licences.match_licences(spark.createDataFrame(made, "doc_id string, text string"), licences.known_licences(spark)).collect()
     assert [x.doc_id for x in found if x.licence != x.doc_id.split()[0]] == [] and len(found) == len(made)
 
 
+def test_common_licences_are_known_with_and_without_their_appendix(spark):
+    apache = licences.KNOWN["Apache-2.0"]
+    made = [(1, apache), (2, apache[: apache.index("APPENDIX")]), (3, licences.BSD_3), (4, licences.KNOWN["GPL-3.0"].upper()), (5, apache[:5000])]
+    found = licences.match_licences(spark.createDataFrame(rows(made), DOCS), licences.known_licences(spark)).collect()
+    assert {x.doc_id: x.licence for x in found} == {1: "Apache-2.0", 2: "Apache-2.0", 3: "BSD-3-Clause", 4: "GPL-3.0", 5: None}
+
+
 def test_empty_tables(spark):
     docs, pages = spark.createDataFrame([], DOCS), spark.createDataFrame([], "page_id long, url string, html string")
     assert remove_repeated_text(docs).count() == simhash_groups(docs).count() == html_text.extract_text(pages).count() == 0
