@@ -2,9 +2,9 @@
 
 List changes (a domain added to a list or taken off it at some time) become
 intervals in which an entry is valid.  Entries hold for a domain and all below it.
-Each distinct host gets the intervals that can concern it once; a capture then
-joins its host and picks what was valid at its own time, so a host with very many
-captures costs one row on the list's side.
+Intervals are cut into spans of time by their length.  Each distinct host and time
+looks up its domains in the spans that hold the time, and what was valid is combined
+as it is found, so neither many captures nor many changes of one domain meet in a row.
 """
 
 from __future__ import annotations
@@ -13,6 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SPANS = [0, 3, 6, 9, 12, 15]
+"""Lengths of the spans of time, as powers of two of a day."""
+OPEN = -1
+"""In place of a length, for entries that are still valid: at most one per domain and list."""
+
+
 def host_of(url: Column) -> Column:
     """The host of a url in lower case, without user, port or a final dot; empty where there is none."""
     return F.rtrim(F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:@]+)", 1)), F.lit("."))
@@ -36,6 +42,25 @@ def validity(changes: DataFrame) -> DataFrame:
     return spans.select("domain", "list", "action", F.col("changed_at").alias("since"), "until")
 
 
+def _day(time: Column) -> Column:
+    return F.unix_date(time.cast("timestamp").cast("date"))
+
+
+def _spans_of_entry() -> Column:
+    """The spans that an interval touches: at most eight of the shortest length that allows it, or else of the longest."""
+    since, until = _day(F.col("since")), _day(F.col("until"))
+    cover = lambda n: F.transform(F.sequence(F.shiftright(since, n), F.shiftright(until, n)), lambda at: F.struct(F.lit(n).alias("length"), at.alias("at")))
+    found = F.when(F.col("until").isNull(), F.array(F.struct(F.lit(OPEN).alias("length"), F.lit(0).alias("at"))))
+    for n in SPANS[:-1]:
+        found = found.when(F.shiftright(until, n) - F.shiftright(since, n) < 8, cover(n))
+    return found.otherwise(cover(SPANS[-1]))
+
+
+def _spans_of_time(time: Column) -> Column:
+    spans = [F.struct(F.lit(n).alias("length"), F.shiftright(_day(time), n).alias("at")) for n in SPANS]
+    return F.array(F.struct(F.lit(OPEN).alias("length"), F.lit(0).alias("at")), *spans)
+
+
 def judge_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page_id", url_col: str = "url", time_col: str = "fetched_at") -> DataFrame:
     """Evaluate every capture against the entries valid when it was fetched.
 
@@ -45,11 +70,10 @@ def judge_captures(captures: DataFrame, changes: DataFrame, id_col: str = "page_
     usable url or time meets no entry.
     """
     rows = captures.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(time_col).alias("at"), host_of(F.col(url_col)).alias("host"))
-    domains = rows.select("host").distinct().select("host", F.explode(domains_of(F.col("host"))).alias("domain"))
+    moments = rows.where("host != '' and at is not null").select("host", "at").distinct()
+    looked_up = moments.select("host", "at", F.explode(domains_of(F.col("host"))).alias("domain")).select("*", F.explode(_spans_of_time(F.col("at"))).alias("span"))
+    entries = validity(changes).select("*", F.explode(_spans_of_entry()).alias("span"))
     entry = F.struct(F.length("domain").alias("size"), "since", "until", "domain", "list", "action")
-    entries = domains.join(validity(changes), "domain").groupBy("host").agg(F.collect_list(entry).alias("entries"))
-    valid = F.filter("entries", lambda e: (e["since"] <= F.col("at")) & (e["until"].isNull() | (F.col("at") < e["until"])))
-    best = F.array_max(F.col("valid"))
-    found = rows.join(entries, "host", "left").withColumn("valid", valid).withColumn("best", best)
-    n_entries = F.coalesce(F.size("valid"), F.lit(0))
-    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.col("at").alias(time_col), "best.action", "best.domain", "best.list", F.greatest(n_entries, F.lit(0)).cast("bigint").alias("n_entries"))
+    valid = looked_up.join(entries, ["domain", "span"]).where("since <= at and (until is null or at < until)")
+    found = rows.join(valid.groupBy("host", "at").agg(F.max(entry).alias("best"), F.count("*").alias("n")), ["host", "at"], "left")
+    return found.select(F.col("id").alias(id_col), F.col("url").alias(url_col), F.col("at").alias(time_col), "best.action", "best.domain", "best.list", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_entries"))

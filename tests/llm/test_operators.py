@@ -240,6 +240,23 @@ def test_captures_meet_the_entries_of_their_time(spark):
     assert {x.page_id: (x.action, x.n_entries) for x in found} == {1: (None, 0), 2: ("block", 1), 3: (None, 0), 4: ("allow", 2), 5: ("allow", 2), 6: (None, 0), 7: (None, 0), 8: (None, 0)}
 
 
+def test_captures_of_a_domain_with_many_changes_match_a_search_of_all(spark):
+    r, day = random.Random(4), 86_400
+    changes = [(r.choice(["x.example", "a.x.example"]), r.choice("pq"), "block", at, r.random() < 0.6) for at in r.sample(range(0, 90_000 * day, 7), 150) + r.sample(range(0, 40 * day, 7), 150)]
+    captures = [(i, f"http://{r.choice(['', 'a.', 'b.a.'])}x.example/", r.choice([r.randrange(95_000 * day), r.randrange(45 * day), r.choice(changes)[3]])) for i in range(600)]
+    found = url_lists.judge_captures(
+        spark.createDataFrame(captures, "page_id long, url string, fetched_at long"),
+        spark.createDataFrame(changes, "domain string, list string, action string, changed_at long, added boolean"),
+    )
+    expected = {}
+    for i, url, at in captures:
+        last = {c[:2]: c for c in sorted(changes, key=lambda c: c[3]) if c[3] <= at and f".{url[7:-1]}".endswith(f".{c[0]}")}
+        valid = [c for c in last.values() if c[4]]
+        expected[i] = (max((c[0] for c in valid), key=len, default=None), len(valid))
+    assert {x.page_id: (x.domain, x.n_entries) for x in found.collect()} == expected
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+
+
 def test_whole_licences_are_known_in_other_typography(spark):
     other = licences.MIT.replace("<year> <copyright holders>", "2031 Someone, Somewhere").replace("sublicense", "sublicence").upper().replace("\n\n", "\r\n")
     british = licences.ISC.replace("ISC License", "isc — LICENCE")
