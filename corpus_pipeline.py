@@ -17,6 +17,9 @@ from funnelkit.llm.shared import written
 from funnelkit.llm.simhash import simhash_groups
 from funnelkit.llm.suffix_dedup import remove_repeated_text
 
+REPEATED_BYTES = 250
+"""Length from which a repeated string goes; passages of some fifty short words are hardly longer."""
+
 
 def packed(docs: DataFrame) -> DataFrame:
     """The documents with all columns but id and text in one, so that no name clashes with an operator's."""
@@ -46,8 +49,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 400 bytes and more that occur twice; a document of nothing else stays with an empty text."""
-    return unpacked(remove_repeated_text(packed(docs), keep=["others"]), "kept_text", docs)
+    """Cut strings of ``REPEATED_BYTES`` and more that occur twice; a document of nothing else stays with an empty text."""
+    return unpacked(remove_repeated_text(packed(docs), min_bytes=REPEATED_BYTES, keep=["others"]), "kept_text", docs)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
