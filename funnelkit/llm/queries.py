@@ -14,9 +14,11 @@ from funnelkit.llm.byte_bpe import encode_texts
 from funnelkit.llm.decontaminate import find_benchmark_text
 from funnelkit.llm.embeddings import embedding_groups
 from funnelkit.llm.html_text import extract_text
+from funnelkit.llm.language_net import find_language, fit_language
 from funnelkit.llm.quality_trees import fit_quality, score_quality
 from funnelkit.llm.simhash import simhash_groups
 from funnelkit.llm.suffix_dedup import remove_repeated_text
+from funnelkit.llm.token_alignment import align_tokens
 from funnelkit.sources.tables import table_path
 
 ACCEPTED = 0.3
@@ -27,8 +29,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def digest(column: str) -> Column:
@@ -73,3 +75,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector: its links to near copies with the same label and the group they form."""
     return embedding_groups(table(spark, folder, "embeddings"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language; a third of the documents, by a hash of the id, is held out from training."""
+    docs = table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    return find_language(docs, fit_language(docs, training=~held_out)).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def token_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers align, how common their links are and a digest of the groups."""
+    found = align_tokens(table(spark, folder, "documents"), tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return found.withColumn("groups_sha256", F.when(F.col("n_a") > 0, digest("groups")).otherwise("")).drop("groups")
