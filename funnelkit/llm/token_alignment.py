@@ -16,6 +16,7 @@ import json
 import uuid
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 """How the byte-level tokenizer cuts text into words before merging."""
 
 
+REMEMBERED = 1 << 22
+"""Characters of words whose tokens a worker remembers before it starts anew."""
 TOGETHER = 1 << 18
 """Tokens that are aligned at once, so that memory doesn't follow the length of a text."""
 
@@ -52,6 +55,30 @@ class Vocabulary:
         return self.data[np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())].tobytes()
 
 
+class Words(dict):
+    """The tokens of words that follow a space, as packed ids, for a sentencepiece model."""
+
+    def __init__(self, model: sentencepiece.SentencePieceProcessor, kind: np.dtype):
+        self.model, self.kind, self.held = model, kind, 0
+        # Where pieces have spaces at their beginning only, a word's pieces don't depend on the words before.
+        self.apart = not any("▁" in model.id_to_piece(i).lstrip("▁") for i in range(model.get_piece_size()))
+
+    def alone(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, self.kind) for ids in self.model.encode(texts, num_threads=1)]
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; one is cut into words if no spaces follow each other."""
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
+        words = [t.split(" ") if self.apart and "  " not in f" {t} " else None for t in texts]
+        new = [*set(chain.from_iterable(w for w in words if w)) - self.keys()]
+        self.update(zip(new, (ids.tobytes() for ids in self.alone(new))))
+        self.held += sum(map(len, new))
+        whole = iter(self.alone([t for t, w in zip(texts, words) if w is None]))
+        return [next(whole) if w is None else np.frombuffer(b"".join(map(self.__getitem__, w)), self.kind) for w in words]
+
+
 class Encoders:
     """Both tokenizers; special tokens in a text are plain text to them."""
 
@@ -66,13 +93,20 @@ class Encoders:
         pieces = range(self.second.get_piece_size())
         self.b = Vocabulary([bytes([int(self.second.id_to_piece(i)[3:5], 16)]) if self.second.is_byte(i) else self.second.id_to_piece(i).replace("▁", " ").encode() for i in pieces])
 
-    def encode_first(self, text: str) -> np.ndarray:
-        return self.first.encode_to_numpy(" " + text, disallowed_special=())
+        self.pairs = len(self.a.sizes) * len(self.b.sizes)
+        self.words = Words(self.second, self.b.kind)
+
+    def pair(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """One number for an id of each kind; the first is its quotient by the size of the second vocabulary."""
+        return a * len(self.b.sizes) + b
+
+    def encode_known(self, texts: list[str], second: list[np.ndarray]) -> list[np.ndarray]:
+        """The first kind's ids of the texts that have ids of the second; none for the others."""
+        return [self.first.encode_to_numpy(f" {t}", disallowed_special=()) if len(ids) else np.zeros(0, np.uint32) for t, ids in zip(texts, second)]
 
     def encode_second(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text; none where they don't stand for exactly its bytes after a space."""
-        found = [np.array(ids, self.b.kind) for ids in self.second.encode(texts, num_threads=1)]
-        return [ids if self.b.join(ids) == f" {text}".encode() else ids[:0] for ids, text in zip(found, texts)]
+        return [ids if self.b.join(ids) == f" {text}".encode() else ids[:0] for ids, text in zip(self.words.encode(texts), texts)]
 
 
 @lru_cache(maxsize=2)
@@ -90,12 +124,17 @@ class Groups(NamedTuple):
     size_b: np.ndarray
 
 
+def tokens_before(ends: np.ndarray, size: int) -> np.ndarray:
+    """For each byte, how many tokens have ended before it."""
+    return np.cumsum(np.bincount(ends, minlength=size + 1)[:size], dtype=np.int32)
+
+
 def align(end_a: np.ndarray, end_b: np.ndarray) -> Groups:
     """Group tokens by the ends of their byte ranges; both kinds cover the same bytes without a gap."""
-    count = len(end_a)
-    over_a, over_b = np.searchsorted(end_b, end_a), np.searchsorted(end_a, end_b)
+    count, size = len(end_a), int(end_a[-1])
+    over_a, over_b = tokens_before(end_b, size)[end_a - 1], tokens_before(end_a, size)[end_b - 1]
     last = end_b[over_a] == end_a  # ends a group: nothing overlaps it and reaches farther
-    following = np.concatenate([np.where(last, np.arange(count), count + over_a), over_b])
+    following = np.concatenate([np.where(last, np.arange(count, dtype=np.int32), count + over_a), over_b])
     while True:
         farther = following[following]
         if (farther == following).all():
@@ -134,18 +173,18 @@ class Piece(NamedTuple):
 
 def pieces(encoders: Encoders, ids_a: list[np.ndarray], ids_b: list[np.ndarray], together: int = TOGETHER) -> Iterator[Piece]:
     """Align the tokens of some texts, a bounded number at a time, cut where tokens of both kinds end."""
-    a, b = (np.concatenate([np.zeros(0, np.uint32), *ids]) for ids in (ids_a, ids_b))
+    a, b = (np.concatenate([np.zeros(0, np.uint16), *ids]) for ids in (ids_a, ids_b))
     end_a, end_b = np.cumsum(encoders.a.sizes[a]), np.cumsum(encoders.b.sizes[b])
     text_end = np.cumsum([len(ids) for ids in ids_a])
-    common = np.flatnonzero(end_b[np.searchsorted(end_b, end_a)] == end_a) + 1 if len(a) else []
-    first_a = first_b = 0
+    first_a = first_b = at = 0
     while first_a < len(a):
-        last_a = common[min(len(common) - 1, np.searchsorted(common, first_a + together))]
-        last_b = np.searchsorted(end_b, end_a[last_a - 1]) + 1
-        groups = align(end_a[first_a:last_a], end_b[first_b:last_b])
+        last_a = min(len(a), first_a + together)
+        while end_b[last_b := np.searchsorted(end_b, end_a[last_a - 1])] != end_a[last_a - 1]:
+            last_a += 1
+        groups = align(end_a[first_a:last_a] - at, end_b[first_b : last_b + 1] - at)
         begin = first_a + np.cumsum(groups.size_a) - groups.size_a
-        yield Piece(a[first_a:last_a].astype(np.int64), b[first_b:last_b].astype(np.int64), groups, np.searchsorted(text_end, begin, side="right"))
-        first_a, first_b = last_a, last_b
+        yield Piece(a[first_a:last_a].astype(np.int64), b[first_b : last_b + 1].astype(np.int64), groups, np.searchsorted(text_end, begin, side="right"))
+        first_a, first_b, at = last_a, last_b + 1, end_a[last_a - 1]
 
 
 def group_texts(encoders: Encoders, piece: Piece) -> tuple[np.ndarray, np.ndarray]:
@@ -187,27 +226,28 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str, id_col: str
         encoders = load(*files.value)
         texts = [t or "" for t in batch["__text"].to_pylist()]
         ids_b = encoders.encode_second(texts)
-        ids_a = [encoders.encode_first(t) if t and len(ids) else ids[:0] for t, ids in zip(texts, ids_b)]
-        ids_b = [b if len(a) else b[:0] for a, b in zip(ids_a, ids_b)]
-        found = [np.zeros((0, 2), np.int64)]
+        ids_b = [ids if text else ids[:0] for ids, text in zip(ids_b, texts)]
+        ids_a = encoders.encode_known(texts, ids_b)
+        found = [np.zeros(0, np.int64)]
         for piece in pieces(encoders, ids_a, ids_b, together):
             group, a, b, _ = links(piece.ids_a, piece.ids_b, piece.groups)
-            found.append(np.unique(np.stack([a << 24 | b, piece.text[group]], axis=1), axis=0))
-        pair, count = np.unique(np.unique(np.concatenate(found), axis=0)[:, 0], return_counts=True)
+            found.append(np.unique(piece.text[group] * encoders.pairs + encoders.pair(a, b)))
+        held = np.sort(np.concatenate(found), kind="stable")  # only a text cut in two can repeat a pair
+        pair, count = np.unique(held[np.diff(held, prepend=-1) > 0] % encoders.pairs, return_counts=True)
         blank, block = len(pair), uuid.uuid4().int >> 65
         rows = {c: pa.concat_arrays([batch[c], pa.nulls(blank, batch[c].type)]) for c in names}
         tokens = pa.array([ids.tobytes() for ids in ids_b] + [None] * blank, pa.binary())
         nothing = np.zeros(len(texts), np.int64)
-        return rows | {"__block": np.full(len(tokens), block), "__tokens": tokens, "__pair": np.append(nothing, pair), "__count": np.append(nothing, count)}
+        return rows | {"__block": np.full(len(tokens), block), "__tokens": tokens, "__a": np.append(nothing, pair // len(encoders.b.sizes)), "__pair": np.append(nothing, pair), "__count": np.append(nothing, count)}
 
     columns = ", ".join(f"`{c}` {type_of(docs, c)}" for c in names)
     texts = docs.select(*names, F.col(text_col).cast("string").alias("__text"))
-    both = written(map_batches(texts, encode, f"{columns}, __block bigint, __tokens binary, __pair bigint, __count bigint"), "token-blocks")
+    both = written(map_batches(texts, encode, f"{columns}, __block bigint, __tokens binary, __a bigint, __pair bigint, __count bigint"), "token-blocks")
 
-    asked = both.where("__tokens is null").select("__block", "__pair", "__count")
-    held = asked.groupBy("__pair").agg(F.sum("__count").alias("documents")).withColumn("a", F.shiftright("__pair", 24))
-    most = held.groupBy("a").agg(F.max("documents").alias("most"))
-    known = held.join(most, "a").select("__pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
+    asked = both.where("__tokens is null").select("__block", "__a", "__pair", "__count")
+    held = asked.groupBy("__a", "__pair").agg(F.sum("__count").alias("documents"))
+    most = held.groupBy("__a").agg(F.max("documents").alias("most"))
+    known = held.join(most, "__a").select("__pair", "documents", (F.col("documents") == F.col("most")).alias("best"))
     answers = asked.select(F.col("__block").alias("__asker"), "__pair").join(known, "__pair")
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -215,12 +255,12 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str, id_col: str
         order = np.argsort(answers["__pair"].to_numpy())
         pairs, documents, best = (answers[c].to_numpy()[order] for c in ("__pair", "documents", "best"))
         ids_b = [np.frombuffer(t, encoders.b.kind) for t in block["__tokens"].to_pylist()]
-        ids_a = [encoders.encode_first(encoders.b.join(ids)[1:].decode()) if len(ids) else ids for ids in ids_b]
+        ids_a = encoders.encode_known([encoders.b.join(ids)[1:].decode() for ids in ids_b], ids_b)
         out = {c: np.zeros(len(ids_b), np.int64) for c in ("n_groups", "n_links", "n_best", "count_sum")}
         shown: list[list[bytes]] = [[] for _ in ids_b]
         for piece in pieces(encoders, ids_a, ids_b, together):
             group, a, b, count = links(piece.ids_a, piece.ids_b, piece.groups)
-            text, at = piece.text[group], np.searchsorted(pairs, a << 24 | b)
+            text, at = piece.text[group], np.searchsorted(pairs, encoders.pair(a, b))
             out["n_groups"] += np.bincount(piece.text, minlength=len(ids_b))
             for name, weight in (("n_links", count), ("n_best", count * best[at]), ("count_sum", count * documents[at])):
                 np.add.at(out[name], text, weight)

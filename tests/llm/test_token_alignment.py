@@ -43,7 +43,7 @@ def test_alignment_matches_a_walk_over_the_bytes(spark, together):
     r = random.Random(2)
     parts = [" ", "  ", "\n", "the", "ing", "tokenization", "é", "’", "😀", "中", "1", "2024", "<s>", "<|endoftext|>", "aaaaaaa", "\t", "ß", "Straße", "don't"]
     made = ["".join(r.choice(parts) for _ in range(r.randrange(1, 40))) for _ in range(120)]
-    made += [made[0], "the ▁ sign", "\x00", "", None, "a" * 5000, "xy z" * 3000]
+    made += [made[0], "the ▁ sign", "ends in a space ", " begins with one", "\x00", "", None, "a" * 5000, "xy z" * 3000]
     first, second = Tokenizer.from_file(files()[0]), sentencepiece.SentencePieceProcessor(model_file=files()[1])
     first.encode_special_tokens = True
     encoders = token_alignment.Encoders(open(files()[0], encoding="utf-8").read(), open(files()[1], "rb").read())
