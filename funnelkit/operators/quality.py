@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.numeric import approx_distinct
@@ -109,6 +109,27 @@ def foreign_key_audit(children: Mapping[str, tuple[DataFrame, str]], parent: Dat
     return out
 
 
+def column_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, values that aren't NULL and different values; all NaN are one value, and so are both zeros.
+
+    Rows are combined per column and value before the shuffle, so a value that most rows
+    share costs no more than others.
+    """
+    def text(name: str, kind: str) -> Column:
+        value = F.col(name) + F.lit(0.0) if kind == "double" else F.col(name)  # -0.0 becomes 0.0
+        return value.cast("string").alias(name)
+
+    values = df.select(*[text(*c) for c in df.dtypes]).unpivot([], df.columns, "column_name", "value")
+    counted = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
+    present = F.col("value").isNotNull()
+    profile = counted.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("non_null"),
+        F.count_if(present).alias("distinct_values"))
+    # An empty table still has its columns.
+    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+    return names.join(profile, "column_name", "left").fillna(0).select(F.lit(table_name).alias("table_name"), "*")
+
+
 def length_audit(df: DataFrame, col: str, max_len: int, row_id: str) -> DataFrame:
     """Rows whose text is longer than ``max_len`` characters (NULL has no length)."""
     length = F.char_length(F.col(col))
