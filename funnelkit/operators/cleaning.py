@@ -113,13 +113,13 @@ def column_medians(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return exact_medians(df, cols)
 
 
-def impute_median(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill NULLs with the exact median of the column over all rows of ``df``.
+def impute_median(df: DataFrame, cols: Sequence[str], over: DataFrame | None = None) -> DataFrame:
+    """Fill NULLs with the exact median of the column over all rows of ``df``, or of ``over``.
 
     All medians come from one scalar subquery (a single struct value) that
     Spark evaluates once and inlines; a column with no values stays NULL.
     """
-    medians = column_medians(df, cols).select(F.struct(*cols).alias("m")).scalar()
+    medians = column_medians(over or df, cols).select(F.struct(*cols).alias("m")).scalar()
     return df.select(*[
         F.coalesce(F.col(c), medians.getField(c)).alias(c) if c in cols else F.col(c)
         for c in df.columns
@@ -201,11 +201,12 @@ def sessions_with_valid_start(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_sessions(raw: DataFrame) -> DataFrame:
+def clean_sessions(raw: DataFrame, medians_of: DataFrame | None = None) -> DataFrame:
     """Clean the session export: parse starts, null bad measures, drop start-less
-    sessions, then fill missing measures with the medians of the surviving rows.
-    There is no dedup; repeated rows stay."""
-    return impute_median(sessions_with_valid_start(raw), ["session_duration_sec", "pages_viewed"])
+    sessions, then fill missing measures with the medians of the surviving rows,
+    or of those of another raw table.  There is no dedup; repeated rows stay."""
+    over = None if medians_of is None else sessions_with_valid_start(medians_of)
+    return impute_median(sessions_with_valid_start(raw), ["session_duration_sec", "pages_viewed"], over)
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators import activation, behavior, funnel, revenue, segments
 from funnelkit.plans.cleaned import CleanTables
-from funnelkit.plans.cleaning_job import clean_tables
-from funnelkit.session import job_folder
+from funnelkit.plans.cleaning_job import published_clean_tables
+from funnelkit.session import run_folder
 from funnelkit.sources.tables import table_path, write_table
 
 
@@ -69,10 +69,8 @@ def analyze(spark: SparkSession, clean_dir: str, work_dir: str | None = None) ->
 
 
 def funnel_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean ``data_dir`` into its lasting folder, then analyse the written clean tables."""
-    out_dir = job_folder(spark, "analysis", data_dir)
-    clean_tables(spark, data_dir, out_dir)
-    return analyze(spark, out_dir, out_dir)
+    """Analyse the clean tables that the cleaning job has published for ``data_dir``."""
+    return analyze(spark, published_clean_tables(spark, data_dir), run_folder(spark, "analysis"))
 
 
 # ---------------------------------------------------------------------------

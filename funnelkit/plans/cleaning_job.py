@@ -15,6 +15,7 @@ from funnelkit.operators import cleaning, quality
 from funnelkit.session import job_folder
 from funnelkit.sources.files import csv_scan_typed
 from funnelkit.sources.tables import read_clean, read_raw, write_table
+from funnelkit.sources.versions import current_version, new_version
 
 
 def read_export(spark: SparkSession, raw_dir: str, name: str, raw_format: str = "parquet") -> DataFrame:
@@ -43,5 +44,14 @@ def clean_tables(spark: SparkSession, raw_dir: str, out_dir: str, raw_format: st
 
 
 def raw_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job on ``data_dir`` into its lasting folder under the shared checkpoint folder."""
-    return clean_tables(spark, data_dir, job_folder(spark, "clean", data_dir))
+    """Clean ``data_dir`` and publish the four tables together in the job's lasting folder under the shared checkpoint folder."""
+    with new_version(spark, job_folder(spark, "clean", data_dir)) as folder:
+        return clean_tables(spark, data_dir, folder)
+
+
+def published_clean_tables(spark: SparkSession, data_dir: str) -> str:
+    """The folder of the clean tables that the cleaning job last published for ``data_dir``; runs it if it never has."""
+    base = job_folder(spark, "clean", data_dir)
+    if not current_version(spark, base):
+        raw_cleaning_job(spark, data_dir)
+    return current_version(spark, base)

@@ -24,15 +24,18 @@ def table_create(spark: SparkSession, name: str, schema: StructType, path: str |
 
 
 def table_restage(df: DataFrame, name: str) -> None:
-    """Replace a table by the rows of ``df`` with every column as text.
+    """Publish the rows of ``df``, every column as text, under the name ``name``, in place of what it showed before.
 
-    The new table is complete before the old one goes, so ``df`` may read the old one.
+    The name is a view.  The rows go to a table of their own first; then the view is
+    turned to it in one step, so readers always find the old rows or the new ones, and
+    ``df`` may read the old ones.  A plain table of that name is left alone: that is an error.
     """
     spark = df.sparkSession
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        raise ValueError(f"{name} is a table of its own; publish under another name or drop it first")
     new = f"{name}_{uuid.uuid4().hex}"
     df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).write.saveAsTable(new)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {new}")
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

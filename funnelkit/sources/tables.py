@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelkit import schemas
+from funnelkit.session import run_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,3 +43,18 @@ def write_table(df: DataFrame, folder: str, name: str) -> str:
     path = table_path(folder, name)
     df.write.mode("overwrite").parquet(path)
     return path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later steps then read files that any executor can reach instead of repeating
+    the work, also after an executor is lost.  The folder is new for each call
+    and is removed when the application ends.
+    """
+    spark = df.sparkSession
+    folder = run_folder(spark, name)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    df.write.parquet(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -2,9 +2,9 @@
 
 Each (stage type, user) pair is remembered once in the state store
 (``dropDuplicates``), the pairs are counted per type by a streaming aggregation,
-and every micro-batch rewrites the six-row stage table from the current counts.
-Repeated or late events of a user change nothing, and the rewrite is
-idempotent, so replaying a batch after a restart gives the same table.
+and every micro-batch publishes the six-row stage table of the current counts.
+Repeated or late events of a user change nothing, and a batch that is replayed after a
+restart publishes the same table again.  Readers always find a whole table.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from funnelkit.operators.funnel import FUNNEL_STAGES, funnel_from_counts
 from funnelkit.session import job_folder
-from funnelkit.sources.tables import write_table
-from funnelkit.streaming.common import run_to_end, stream_raw
+from funnelkit.sources.tables import table_path, write_table
+from funnelkit.sources.versions import current_version, new_version
+from funnelkit.streaming.common import run_to_end, state_on_disk, stream_raw
 from funnelkit.streaming.events import clean_event_rows
 
 
@@ -29,21 +30,25 @@ def start_funnel_stream(spark: SparkSession, source_dir: str, out_dir: str, patt
              .dropDuplicates(["event_type", "user_id"]))
     counts = pairs.groupBy("event_type").agg(F.count("*").alias("users"))
 
+    made: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_table(funnel_from_counts(batch.sparkSession, batch, stages), out_dir, "funnel_stages")
+        with new_version(batch.sparkSession, out_dir, made) as folder:
+            write_table(funnel_from_counts(batch.sparkSession, batch, stages), folder, "funnel_stages")
 
-    return (counts.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/funnel")
-            .foreachBatch(publish)
-            .trigger(availableNow=True)
-            .start())
+    with state_on_disk(spark):
+        return (counts.writeStream.outputMode("complete")
+                .option("checkpointLocation", f"{out_dir}/_checkpoints/funnel")
+                .foreachBatch(publish)
+                .trigger(availableNow=True)
+                .start())
 
 
 def funnel_stage_stream(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available, then return the current stage table."""
     run_to_end(start_funnel_stream(spark, source_dir, out_dir, pattern, max_files_per_trigger))
-    return spark.read.parquet(f"{out_dir}/funnel_stages.parquet").orderBy("stage_order")
+    return spark.read.parquet(table_path(current_version(spark, out_dir), "funnel_stages")).orderBy("stage_order")
 
 
 def funnel_stages_stream(spark: SparkSession, data_dir: str) -> DataFrame:

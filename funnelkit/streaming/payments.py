@@ -2,7 +2,7 @@
 
 Payments are cleaned row by row with the rules of ``clean_payments``, each
 payment id is counted once (state store), and a global streaming aggregation
-keeps revenue and status counts; each micro-batch rewrites the one-row summary.
+keeps revenue and status counts; each micro-batch publishes the one-row summary anew.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from funnelkit.functions.numeric import MONEY_TYPE, null_below_zero
 from funnelkit.functions.parsing import parse_timestamp, strip_spaces
 from funnelkit.operators.cohorts import SUCCESS_STATUSES
 from funnelkit.session import job_folder
-from funnelkit.sources.tables import write_table
-from funnelkit.streaming.common import run_to_end, stream_raw
+from funnelkit.sources.tables import table_path, write_table
+from funnelkit.sources.versions import current_version, new_version
+from funnelkit.streaming.common import run_to_end, state_on_disk, stream_raw
 
 
 def clean_payment_rows(raw: DataFrame) -> DataFrame:
@@ -38,24 +39,28 @@ def start_payment_summary(spark: SparkSession, source_dir: str, out_dir: str, pa
         F.count_if(F.col("payment_status") == "pending").alias("pending_payments"),
     )
 
+    made: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         summary = batch.select(
             F.col("_revenue").cast("double").alias("total_revenue"),
             F.col("failed_payments").cast("long"), F.col("pending_payments").cast("long"))
-        write_table(summary, out_dir, "payment_status_summary")
+        with new_version(batch.sparkSession, out_dir, made) as folder:
+            write_table(summary, folder, "payment_status_summary")
 
-    return (totals.writeStream.outputMode("complete")
-            .option("checkpointLocation", f"{out_dir}/_checkpoints/payments")
-            .foreachBatch(publish)
-            .trigger(availableNow=True)
-            .start())
+    with state_on_disk(spark):
+        return (totals.writeStream.outputMode("complete")
+                .option("checkpointLocation", f"{out_dir}/_checkpoints/payments")
+                .foreachBatch(publish)
+                .trigger(availableNow=True)
+                .start())
 
 
 def payment_summary_stream(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Process everything available, then return the current one-row summary."""
     run_to_end(start_payment_summary(spark, source_dir, out_dir, pattern, max_files_per_trigger))
-    return spark.read.parquet(f"{out_dir}/payment_status_summary.parquet")
+    return spark.read.parquet(table_path(current_version(spark, out_dir), "payment_status_summary"))
 
 
 def payment_status_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV scan and sink round trips, and catalog table management."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from funnelkit import schemas
@@ -27,7 +28,7 @@ def test_csv_reader_keeps_na_country_and_nulls_missing_tokens(spark, scratch):
 
 
 def test_restage_and_retype(spark):
-    spark.sql("DROP TABLE IF EXISTS staged_sessions_check")
+    spark.sql("DROP VIEW IF EXISTS staged_sessions_check")
     sessions = read_raw(spark, data_dir("sf0.001"), "session_import")
     table_restage(sessions, "staged_sessions_check")
     staged = table_scan(spark, "staged_sessions_check")
@@ -36,7 +37,22 @@ def test_restage_and_retype(spark):
     assert dict(typed.dtypes)["session_duration_sec"] == "int"
     assert typed.count() == sessions.count()
     assert typed.where(F.col("session_id").isNull()).count() == 0
-    spark.sql("DROP TABLE IF EXISTS staged_sessions_check")
+    # New rows that come from the old ones take their place; a failure on the way leaves the old ones.
+    table_restage(staged.where("session_id = '1'").unionByName(staged.limit(2)), "staged_sessions_check")
+    assert table_scan(spark, "staged_sessions_check").count() in (2, 3)
+    with pytest.raises(Exception):
+        table_restage(staged.withColumn("user_id", F.raise_error(F.lit("made up"))), "staged_sessions_check")
+    assert table_scan(spark, "staged_sessions_check").count() in (2, 3)
+    spark.sql("DROP VIEW IF EXISTS staged_sessions_check")
+
+
+def test_restaging_leaves_plain_tables_alone(spark):
+    spark.sql("DROP TABLE IF EXISTS plain_check")
+    spark.range(3).write.saveAsTable("plain_check")
+    with pytest.raises(ValueError):
+        table_restage(spark.range(5), "plain_check")
+    assert spark.table("plain_check").count() == 3
+    spark.sql("DROP TABLE plain_check")
 
 
 def test_table_create_declares_an_empty_table(spark, scratch):

@@ -8,12 +8,14 @@ import time
 import pytest
 
 from funnelkit.operators import cleaning, funnel, revenue
+from funnelkit import schemas
 from funnelkit.sources.tables import read_raw
+from funnelkit.streaming.checkouts import OPEN_CHECKOUTS_SQL, open_checkout_stream
 from funnelkit.streaming.events import clean_event_stream
 from funnelkit.streaming.funnel import funnel_stage_stream
 from funnelkit.streaming.payments import payment_summary_stream
 from funnelkit.streaming.users import user_merge_stream
-from tests.helpers import assert_same_rows, data_dir, spark_rows
+from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 
 
 def split_in_order(spark, name, key, parts, scratch):
@@ -100,3 +102,40 @@ def test_user_merge_in_batches(spark, scratch, odd_raw, parts, first):
     result = user_merge_stream(spark, source, out, pattern="*.parquet", max_files_per_trigger=1)
     expected = cleaning.clean_users(odd_raw("app_users"))
     assert_same_rows(spark_rows(result), spark_rows(expected))
+
+
+def forget_last_commit(checkpoint):
+    """Drop the record of the last committed batch, as if the job had died before committing it."""
+    last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
+    for path in (last, f"{os.path.dirname(last)}/.{os.path.basename(last)}.crc"):
+        if os.path.exists(path):
+            os.remove(path)
+
+
+def test_open_checkouts_with_restart_and_replay(spark, scratch):
+    files = split_in_order(spark, "app_events", "event_id", 5, scratch)
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    deliver(files[:2], source)
+    open_checkout_stream(spark, source, out, pattern="*.parquet", max_files_per_trigger=1)
+    forget_last_commit(f"{out}/_checkpoints/checkouts")
+    deliver(files[2:], source)
+    result = open_checkout_stream(spark, source, out, pattern="*.parquet", max_files_per_trigger=1)
+    columns, expected = duck_rows(data_dir("odd"), OPEN_CHECKOUTS_SQL)
+    assert result.columns == columns and len(expected) > 10
+    assert_same_rows(spark_rows(result), expected)
+
+
+def test_a_late_success_removes_a_user_for_good(spark, scratch):
+    # Made-up events: user 1 pays later, with an earlier date, and tries again; user 2 repeats one delivery.
+    days = [
+        [(1, 1, "payment_initiated", "2025-03-02", 19.0), (2, 2, "payment_initiated", "2025-03-02", None), (3, 3, "payment_failed", "2025-03-02", None)],
+        [(4, 1, "payment_success", "2025-03-01", 19.0), (5, 2, "payment_initiated", "2025-03-02", 49.0), (6, 2, "payment_failed", "2025-03-02 10:00:00", None)],
+        [(7, 1, "payment_initiated", "2025-03-09", 19.0), (8, 2, "payment_initiated", "2025-03-01", -5.0), (9, 2, "Payment_success", "2025-03-04", 1.0)],
+    ]
+    lists = []
+    for n, rows in enumerate(days):
+        spark.createDataFrame(rows, schemas.RAW_EVENTS).coalesce(1).write.parquet(f"{scratch}/staging/{n}")
+        deliver(glob.glob(f"{scratch}/staging/{n}/part-*.parquet"), f"{scratch}/src")
+        found = open_checkout_stream(spark, f"{scratch}/src", f"{scratch}/out", pattern="*.parquet").collect()
+        lists.append({x.user_id: (x.first_initiated.day, x.last_initiated.day, x.attempts, x.failures, x.last_value) for x in found})
+    assert lists == [{1: (2, 2, 1, 0, 19.0), 2: (2, 2, 1, 0, None)}, {2: (2, 2, 1, 1, None)}, {2: (1, 2, 2, 1, None)}]
