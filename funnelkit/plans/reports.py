@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import activation, behavior, cleaning, cohorts, funnel, quality, retries, revenue, segments
+from funnelkit.operators import (activation, behavior, cleaning, cohorts, dashboard, funnel, journeys, payers, quality,
+                                 retries, revenue, segments)
 from funnelkit.plans.cleaned import CleanTables
 
 # ---------------------------------------------------------------------------
@@ -307,3 +308,30 @@ def refund_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     return retries.payment_retry_recovery(t.events, t.users)
+
+
+def payer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payers.payer_cohort_retention(CleanTables(spark, data_dir).payments)
+
+
+def revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payers.revenue_movement(CleanTables(spark, data_dir).payments)
+
+
+# ---------------------------------------------------------------------------
+# Paths, curves and drop-off by group
+
+
+def journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return journeys.journey_paths(t.events, t.paid_ledger)
+
+
+def conversion_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return dashboard.conversion_curve(t.users, t.events, t.payments)
+
+
+def dropoff_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return dashboard.dropoff_diagnosis(t.users, t.events)
