@@ -186,8 +186,14 @@ def _runs(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sort_spans(min_bytes: int):
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut batches down to what is sorted at once; every byte of it takes a hundred while it is sorted."""
+        for batch in batches:
+            rows = max(1, batch.num_rows * SORT_BYTES // max(1, batch.nbytes))
+            yield from (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in groups_of(batches, "anchor", SORT_BYTES):
+        for table in groups_of(parts(batches), "anchor", SORT_BYTES):
             pieces = table["bytes"].to_pylist()
             text = np.frombuffer(b"".join(pieces), np.uint8)
             lengths = np.array([len(p) for p in pieces])
