@@ -23,18 +23,27 @@ from pyspark.sql import functions as F
 
 from funnelkit.llm.shared import map_batches, type_of, written
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>""")
+"""A tag as browsers read it: quotes matter only after an equals sign.  It never tries a character twice."""
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "object", "canvas"}
 """Elements whose content is no text of the page; up to their end tag nothing is markup."""
+RAW_END = {name: re.compile(rf"</{name}(?![^\s/>])", re.I) for name in RAW}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 FRAME = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "label"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "legend", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | FRAME - {"button", "select", "label"}
 ENDS_PARAGRAPH = BLOCKS - {"html", "body"}
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 """Open elements that a start tag closes; none closes more than its own list or table."""
-ASIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|share|social|sidebar|side-?bar|menu|navbar|nav|navigation|breadcrumbs?|footer|comments?|disqus|replies|reply|related|recommended|widget|pagination|pager|toolbar|skip-link)(?:$|[\s_-])", re.I)
+_ASIDE = r"(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|signup|share|social|sidebar|side-?bar|menu|navbar|nav|navigation|breadcrumbs?|footer|comments?|disqus|replies|reply|related|recommended|widget|pagination|pager|toolbar|skip-link)"
 """Words in a class, id or role that mark adverts, notices, menus, comments and the like."""
+_HOLDER = r"(?:list|box|block|wrap|wrapper|container|section|area|bar|buttons?|links?|items?|posts?|articles|stories|slot|unit|form|thread|count|title|top|bottom|left|right)"
+ASIDE = re.compile(rf"(?:^|[\s_-]){_ASIDE}(?:$|[\s_-])", re.I)
+ASIDE_WORD = re.compile(_ASIDE, re.I)
+ASIDE_NAME = re.compile(rf"(?:{_HOLDER}[_-])*+{_ASIDE}(?:[_-](?:{_ASIDE}|{_HOLDER}))*", re.I)
+"""A whole class name that says nothing else, such as related-posts, unlike related-work."""
+DEPTH = 512
+"""Open elements at most; as in browsers, those that would lie deeper stand side by side."""
 MAIN = {"article", "main"}
 SPACE = re.compile(r"\s+")
 
@@ -49,6 +58,41 @@ class Element:
     parts: list = field(default_factory=list)
     mark: int = 0
     """Hash of the subtree, once it is closed."""
+    inside: bool = False
+    """Whether it is or lies in a marked article."""
+
+
+def tokens(html: str) -> Iterator[tuple[int, int, re.Match | None]]:
+    """Begin, end and tag of each piece of markup; comments and the like have no tag.
+
+    Where no tag ends any more, the rest is text.  Takes time in proportion to the page, however broken.
+    A caller may send the place to go on from.
+    """
+    at, whole = 0, True
+    while (begin := html.find("<", at)) >= 0:
+        found, at = None, begin + 1
+        if html.startswith("<!--", begin):
+            end = html.find("-->", begin + 2)
+            at = end + 3 if end >= 0 else len(html)
+        elif html.startswith(("<!", "<?"), begin):
+            if (end := html.find(">", begin)) < 0:
+                return
+            at = end + 1
+        elif html[begin + 1 : begin + 2].isalpha() or html.startswith("</", begin) and html[begin + 2 : begin + 3].isalpha():
+            found = TAG.match(html, begin) if whole else None
+            if not found:  # a quote has no end, now or in any later tag, so quotes no longer count
+                whole = False
+                if (end := html.find(">", begin)) < 0:
+                    return
+                found = TAG.match(html[begin : end + 1].replace('"', " ").replace("'", " "))
+            if not found:
+                continue
+            at = begin + len(found[0])
+        else:
+            continue
+        at = (yield begin, at, found) or at
+
+
 
 
 def parse(html: str, hashed: bool = True) -> Element:
@@ -66,12 +110,17 @@ def parse(html: str, hashed: bool = True) -> Element:
             if hashed:
                 done.mark = xxhash.xxh64_intdigest(done.name + "".join(f"<{p.mark:x}>" if isinstance(p, Element) else SPACE.sub(" ", p) for p in done.parts))
 
-    while found := TOKEN.search(html, at):
-        text(found.start())
-        at = found.end()
-        name = (found[2] or "").lower()
-        if not name:
+    scan, jump = tokens(html), None
+    while True:
+        try:
+            begin, end, found = scan.send(jump)
+        except StopIteration:
+            break
+        text(begin)
+        at, jump = end, None
+        if not found:
             continue
+        name = found[2].lower()
         if found[1]:
             open_ = [e.name for e in path]
             if name in open_[1:]:
@@ -99,13 +148,17 @@ def parse(html: str, hashed: bool = True) -> Element:
             close(next(i for i, e in enumerate(path) if e.name == "head"))
         says = " ".join(m[2].strip("\"'") for m in ATTRIBUTE.finditer(found[3])) if "=" in found[3] else ""
         kind = name in FRAME or name in RAW
-        worded = bool(says) and not kind and name not in ("html", "body") and _says_aside(name, says)
-        new = Element(name, aside=kind or worded, main=name in MAIN or says == "main", worded=worded)
+        close(min(len(path), DEPTH - 1))
+        inside = path[-1].inside
+        worded = bool(says) and not kind and name not in ("html", "body") and _says_aside(name, says, inside)
+        main = name in MAIN or says == "main"
+        new = Element(name, aside=kind or worded, main=main, worded=worded, inside=inside or main)
         path[-1].parts.append(new)
         if name in RAW:
-            end = re.compile(f"</{re.escape(name)}\\b[^>]*>", re.I).search(html, at)
-            new.parts.append(html[at : end.start() if end else len(html)])
-            at = end.end() if end else len(html)
+            last = RAW_END[name].search(html, at)
+            new.parts.append(html[at : last.start() if last else len(html)])
+            jump = html.find(">", last.end()) + 1 if last else 0
+            at = jump = jump or len(html)
             path.append(new)
             close(len(path) - 1)
         elif name not in EMPTY and not found[3].endswith("/") or name in BLOCKS and name != "hr":
@@ -116,9 +169,12 @@ def parse(html: str, hashed: bool = True) -> Element:
     return root
 
 
-def _says_aside(name: str, says: str) -> bool:
-    """Whether class words mark an aside; on an article only whole names do, as comments-open is a state of it."""
-    return any(ASIDE.fullmatch(w) for w in says.split()) if name == "article" else bool(ASIDE.search(says))
+def _says_aside(name: str, says: str, inside: bool) -> bool:
+    """Whether class words mark an aside.  On an article only single words do, as comments-open is a state of
+    it, and inside one only names that say nothing else, as related-work may be its very subject."""
+    if name == "article":
+        return any(ASIDE_WORD.fullmatch(w) for w in says.split())
+    return any(ASIDE_NAME.fullmatch(w) for w in says.split()) if inside else bool(ASIDE.search(says))
 
 
 def _marked(top: Element) -> list[tuple[Element, list[Element]]]:

@@ -8,6 +8,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 
 import numpy as np
@@ -177,6 +178,29 @@ def test_main_text_without_the_frame_of_the_site(spark):
         assert {x.page_id: x.text for x in found} == {i: f"Own text {i}" for i in range(9)} | {9: "", 10: "a < b"}
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<p class=\"x\"\">Hello</p>", "Hello"),
+        ("<p class=x\"y title='it's'>Hello", "Hello"),
+        ('<a href="x>t</a> rest', "t rest"),
+        ("<script>if (a</scripts>b) x</script >Hello", "Hello"),
+        ("one<!-- a > b -->two a < b <c", "onetwo a < b <c"),
+        ("<article>Own<div class='menu-item-description'>food</div><section class='related-work'>text</section></article>", "Own\n\nfood\n\ntext"),
+        ("<article>Own text<div class='related-posts'>x</div><div class='comment-list'>x</div><div class='ad'>x</div></article>", "Own text"),
+    ],
+)
+def test_broken_markup_leaves_no_trace_and_telling_names_decide(page, text):
+    assert html_text.main_text(html_text.parse(page), set()) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a x="', '<a x=">" ', "<b>x", "<div><b>x", "</b>", "<!-- ", "<script></script "])
+def test_broken_pages_take_time_in_proportion(piece):
+    start = time.process_time()
+    html_text.main_text(html_text.parse(piece * (2_000_000 // len(piece))), set())
+    assert time.process_time() - start < 30  # seconds; each doubling took four times as long when it went wrong
+
+
 def page_texts(spark, pages):
     made = [(i, f"http://h/{i}", html) for i, html in enumerate(pages)]
     return [x.text for x in html_text.extract_text(spark.createDataFrame(made, "page_id long, url string, html string")).orderBy("page_id").collect()]
