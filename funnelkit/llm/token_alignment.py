@@ -33,9 +33,9 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 """How the byte-level tokenizer cuts text into words before merging."""
 
 
-REMEMBERED = 1 << 22
+REMEMBERED = 1 << 21
 """Characters of words whose tokens a worker remembers before it starts anew."""
-TOGETHER = 1 << 18
+TOGETHER = 1 << 16
 """Tokens that are aligned at once, so that memory doesn't follow the length of a text."""
 
 
@@ -172,8 +172,18 @@ class Piece(NamedTuple):
 
 
 def pieces(encoders: Encoders, ids_a: list[np.ndarray], ids_b: list[np.ndarray], together: int = TOGETHER) -> Iterator[Piece]:
-    """Align the tokens of some texts, a bounded number at a time, cut where tokens of both kinds end."""
-    a, b = (np.concatenate([np.zeros(0, np.uint16), *ids]) for ids in (ids_a, ids_b))
+    """Align the tokens of some texts, a bounded number at a time."""
+    ends = np.cumsum([len(ids) for ids in ids_a])
+    row = 0
+    while row < len(ids_a):
+        last = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + together, side="right")))
+        yield from _pieces(encoders, ids_a[row:last], ids_b[row:last], together, row)
+        row = last
+
+
+def _pieces(encoders: Encoders, ids_a: list[np.ndarray], ids_b: list[np.ndarray], together: int, row: int) -> Iterator[Piece]:
+    """The same for a few texts, the first of which is number ``row``; a longer one is cut where tokens of both kinds end."""
+    a, b = np.concatenate(ids_a), np.concatenate(ids_b)
     end_a, end_b = np.cumsum(encoders.a.sizes[a]), np.cumsum(encoders.b.sizes[b])
     text_end = np.cumsum([len(ids) for ids in ids_a])
     first_a = first_b = at = 0
@@ -183,7 +193,8 @@ def pieces(encoders: Encoders, ids_a: list[np.ndarray], ids_b: list[np.ndarray],
             last_a += 1
         groups = align(end_a[first_a:last_a] - at, end_b[first_b : last_b + 1] - at)
         begin = first_a + np.cumsum(groups.size_a) - groups.size_a
-        yield Piece(a[first_a:last_a].astype(np.int64), b[first_b : last_b + 1].astype(np.int64), groups, np.searchsorted(text_end, begin, side="right"))
+        text = row + np.searchsorted(text_end, begin, side="right")
+        yield Piece(a[first_a:last_a].astype(np.int64), b[first_b : last_b + 1].astype(np.int64), groups, text)
         first_a, first_b, at = last_a, last_b + 1, end_a[last_a - 1]
 
 
@@ -270,6 +281,7 @@ def align_tokens(docs: DataFrame, first_file: str, second_file: str, id_col: str
             for row, begin, end in zip(piece.text[first].tolist(), [0, *ends], ends):
                 shown[row].append(data[begin:end].tobytes())
         counts = {"n_a": pa.array(map(len, ids_a), pa.int64()), "n_b": pa.array(map(len, ids_b), pa.int64())}
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
         return pa.table({c: block[c] for c in names} | counts | out | {"groups": pa.array([b"".join(s)[:-1].decode() for s in shown], pa.string())})
 
     blocks = both.where("__tokens is not null").select(*names, "__block", "__tokens").groupBy("__block")
