@@ -24,6 +24,14 @@ from pyspark.sql import functions as F
 from funnelkit.llm.shared import map_batches, type_of
 
 
+def text_of(value: object) -> str:
+    """A field as text: null is empty, and of a list of parts only those of text count, a line each."""
+    if isinstance(value, list):
+        parts = [p.get("text") if isinstance(p, dict) else p for p in value]
+        return "\n".join(p for p in parts if isinstance(p, str))
+    return "" if value is None else str(value)
+
+
 class Turns(NamedTuple):
     """A list with a record for each turn."""
 
@@ -31,13 +39,14 @@ class Turns(NamedTuple):
     role: str
     text: str
 
-    def fields(self) -> set[str]:
-        return {f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"}
+    def fits(self, paths: set[str]) -> bool:
+        """Whether a record with these field paths has this layout; a list without turns shows no fields."""
+        return {f"{self.turns}[].{self.role}", f"{self.turns}[].{self.text}"} <= paths or f"{self.turns}[0]" in paths
 
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
         for turn in record[self.turns] or []:
             if isinstance(turn, dict):
-                yield turn.get(self.role) or "", turn.get(self.text) or ""
+                yield text_of(turn.get(self.role)), text_of(turn.get(self.text))
 
 
 class Columns(NamedTuple):
@@ -46,13 +55,13 @@ class Columns(NamedTuple):
     parts: tuple[tuple[str, str], ...]
     optional: tuple[str, ...] = ()
 
-    def fields(self) -> set[str]:
-        return {name for name, _ in self.parts if name not in self.optional}
+    def fits(self, paths: set[str]) -> bool:
+        return {name for name, _ in self.parts if name not in self.optional} <= paths
 
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
         held: list[tuple[str, str]] = []
         for name, role in self.parts:
-            text = record.get(name) or ""
+            text = text_of(record.get(name))
             if not text and name in self.optional:
                 continue
             if held and held[-1][0] == role:
@@ -79,7 +88,7 @@ ESCAPED = re.compile(r"([\[<])\\(\\*)(/?INST\]|/?s>)")
 
 
 def field_paths(value: object, path: str = "", found: set[str] | None = None) -> set[str]:
-    """The paths of all fields of a record; the items of a list share one path."""
+    """The paths of all fields of a record; the items of a list share one path, and an empty list ends in ``[0]``."""
     found = set() if found is None else found
     if path:
         found.add(path)
@@ -87,6 +96,8 @@ def field_paths(value: object, path: str = "", found: set[str] | None = None) ->
         for name, part in value.items():
             field_paths(part, f"{path}.{name}" if path else name, found)
     elif isinstance(value, list):
+        if not value:
+            found.add(f"{path}[0]")
         for part in value:
             field_paths(part, f"{path}[]", found)
     return found
@@ -108,9 +119,9 @@ class Reader:
         paths = field_paths(found)
         print_ = xxhash.xxh64_intdigest("\n".join(sorted(paths)))
         if print_ not in self.layouts:
-            self.layouts[print_] = next((layout for layout in LAYOUTS if layout.fields() <= paths), None)
+            self.layouts[print_] = next((layout for layout in LAYOUTS if layout.fits(paths)), None)
         layout = self.layouts[print_]
-        return layout and [(ROLES.get(str(role), str(role)), str(text)) for role, text in layout.read(found)]
+        return layout and [(ROLES.get(role, role), text) for role, text in layout.read(found)]
 
 
 def formatted(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:

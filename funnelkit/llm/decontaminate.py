@@ -25,7 +25,8 @@ from funnelkit.llm.shared import map_batches, type_of, utf8
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 """A-Z become lower case; digits, letters and all beyond ASCII stay; the rest separates words."""
 SHARD_WORDS = 1 << 20
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 8 << 20
+"""Benchmark text searched in one pass; its windows take some 75 times as much memory where they are made."""
 
 
 class Phrases:

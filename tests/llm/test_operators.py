@@ -240,6 +240,8 @@ def test_chats_of_any_layout_come_back_as_they_were(spark):
         ('{"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}], "id": 3}', [("user", "a"), ("assistant", "b")]),
         ('{"instruction": "do", "input": "x", "output": "y"}', [("user", "do\n\nx"), ("assistant", "y")]),
         ('{"question": "q", "answer": "a"}', [("user", "q"), ("assistant", "a")]),
+        ('{"messages": [{"role": "user", "content": [{"type": "text", "text": "see"}, {"type": "image_url", "image_url": {"url": "x"}}, {"type": "text", "text": "this"}]}]}', [("user", "see\nthis")]),
+        ('{"messages": []}', []), ('{"conversations": [], "id": 1}', []), ('{"messages": [{"role": "user", "content": 5}]}', [("user", "5")]),
         ('{"unknown": 1}', None), ("not json", None), (None, None),
     ]
     records = spark.createDataFrame([(i, record) for i, (record, _) in enumerate(made)], "id long, record string")
