@@ -8,6 +8,7 @@ database's float-to-integer conversion would give.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,18 +25,25 @@ def table_create(spark: SparkSession, name: str, schema: StructType, path: str |
 
 
 def table_restage(df: DataFrame, name: str) -> None:
-    """Publish the rows of ``df``, every column as text, under the name ``name``, in place of what it showed before.
+    """Replace a table by the rows of ``df`` with every column as text.
 
-    The name is a view.  The rows go to a table of their own first; then the view is
-    turned to it in one step, so readers always find the old rows or the new ones, and
-    ``df`` may read the old ones.  A plain table of that name is left alone: that is an error.
+    The rows are written to a new folder first, so ``df`` may read the old ones.  A table
+    that was staged before is then turned to that folder in one step: readers always find
+    the old rows or the new ones.  Only a table with other columns has to be dropped for it.
     """
     spark = df.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
-        raise ValueError(f"{name} is a table of its own; publish under another name or drop it first")
-    new = f"{name}_{uuid.uuid4().hex}"
-    df.select(*[F.col(c).cast("string").alias(c) for c in df.columns]).write.saveAsTable(new)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {new}")
+    texts = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    new = uuid.uuid4().hex
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == texts.dtypes:
+        place = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
+        folder = f"{re.sub('_[0-9a-f]{32}$', '', place)}_{new}"
+        texts.write.parquet(folder)
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(name)
+        return
+    texts.write.saveAsTable(f"{name}_{new}")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {name}_{new} RENAME TO {name}")
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

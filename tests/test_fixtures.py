@@ -155,6 +155,9 @@ def test_no_payments(spark):
 def test_null_user_ids_never_match(spark):
     users = spark.createDataFrame([(None, "ads")], "user_id long, traffic_source string")
     payments = spark.createDataFrame([(1, None, 10.0, "success", day(1))], schemas.CLEAN_PAYMENTS)
+    assert rows(cohorts.paid_users_ledger(payments)) == []
+    assert rows(revenue.revenue_by_source_payments(payments, users)) == []
+    assert rows(cohorts.flag_converted(users, spark.createDataFrame([(None,), (1,)], "user_id long"))) == [(None, "ads", 0)]
 
 
 def test_cohort_funnel_and_stage_gaps_by_hand(spark):

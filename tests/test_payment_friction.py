@@ -1,4 +1,4 @@
-"""Hand-worked results: retries after failed payments, behaviour, signup conversion, streams of folder tables."""
+"""Hand-worked results: retries after failed payments, ledgers without amounts, restaged tables, streams of folder tables."""
 
 import datetime as dt
 

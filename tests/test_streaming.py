@@ -11,6 +11,7 @@ from funnelkit.operators import cleaning, funnel, revenue
 from funnelkit import schemas
 from funnelkit.sources.tables import read_raw
 from funnelkit.streaming.checkouts import OPEN_CHECKOUTS_SQL, open_checkout_stream
+from funnelkit.streaming.entries import STAGE_ENTRIES_SQL, stage_entry_stream
 from funnelkit.streaming.events import clean_event_stream
 from funnelkit.streaming.funnel import funnel_stage_stream
 from funnelkit.streaming.payments import payment_summary_stream
@@ -139,3 +140,17 @@ def test_a_late_success_removes_a_user_for_good(spark, scratch):
         found = open_checkout_stream(spark, f"{scratch}/src", f"{scratch}/out", pattern="*.parquet").collect()
         lists.append({x.user_id: (x.first_initiated.day, x.last_initiated.day, x.attempts, x.failures, x.last_value) for x in found})
     assert lists == [{1: (2, 2, 1, 0, 19.0), 2: (2, 2, 1, 0, None)}, {2: (2, 2, 1, 1, None)}, {2: (1, 2, 2, 1, None)}]
+
+
+def test_stage_entries_move_to_earlier_days(spark, scratch):
+    # The newest events come first, so that nearly every user moves to an earlier day.
+    files = split_in_order(spark, "app_events", "event_time", 5, scratch)[::-1]
+    source, out = f"{scratch}/src", f"{scratch}/out"
+    deliver(files[:3], source)
+    stage_entry_stream(spark, source, out, pattern="*.parquet", max_files_per_trigger=1)
+    forget_last_commit(f"{out}/_checkpoints/entries")
+    deliver(files[3:], source)
+    result = stage_entry_stream(spark, source, out, pattern="*.parquet", max_files_per_trigger=1)
+    columns, expected = duck_rows(data_dir("odd"), STAGE_ENTRIES_SQL)
+    assert result.columns == columns and len(expected) > 500
+    assert_same_rows(spark_rows(result), expected)
