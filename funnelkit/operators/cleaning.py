@@ -247,10 +247,9 @@ def approx_session_medians(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
     task, so it runs over any session history.
     """
     def middle(column: str) -> Column:
-        # The sketch returns the lower of two middle values; of the negated column that is the upper one.
-        lower = F.percentile_approx(column, 0.5, accuracy)
-        upper = -F.percentile_approx(-F.col(column), 0.5, accuracy)
-        return ((lower + upper) / 2).cast("double")
+        # One sketch answers for both middle values of an even number; of an odd one they are the same.
+        two = F.percentile_approx(column, [0.5, 0.5 + 1e-9], accuracy)
+        return ((two[0] + two[1]) / 2).cast("double")
 
     valid = sessions_with_valid_start(raw)
     return valid.agg(

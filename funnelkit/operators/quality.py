@@ -94,13 +94,28 @@ def primary_key_audit(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+SENT_KEYS = 1_000_000
+"""Unknown keys that go to all executors; if there are more, rows are shuffled to them."""
+
+
+def unknown_keys(rows: DataFrame, parent: DataFrame, key: str = "user_id") -> DataFrame:
+    """The distinct non-NULL keys of ``rows`` that ``parent`` lacks, ready to be joined to ``rows``.
+
+    Keys are reduced to one row each before they meet the parent, so a key that very many
+    rows share costs no more than others.  They are counted first: what is few enough
+    goes to all executors, and the rows stay where they are.
+    """
+    known = parent.where(F.col(key).isNotNull()).select(key)
+    unknown = rows.where(F.col(key).isNotNull()).select(key).distinct().join(known, key, "left_anti")
+    return F.broadcast(unknown) if unknown.limit(SENT_KEYS + 1).count() <= SENT_KEYS else unknown
+
+
 def foreign_key_audit(children: Mapping[str, tuple[DataFrame, str]], parent: DataFrame,
                       key: str = "user_id") -> DataFrame:
     """Child rows whose non-NULL key has no parent row (repeated child rows repeat)."""
-    parent_keys = parent.where(F.col(key).isNotNull()).select(key).distinct()
     frames = []
     for name, (df, row_id) in children.items():
-        orphans = df.where(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
+        orphans = df.join(unknown_keys(df, parent, key), key, "left_semi")
         frames.append(orphans.select(F.lit(name).alias("table_name"), F.col(row_id).alias("row_id"),
                                      F.col(key).alias(key)))
     out = frames[0]

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from funnelkit.functions.parsing import parse_timestamp
 from funnelkit.operators import cleaning
+from funnelkit.operators.quality import unknown_keys
 from funnelkit.session import job_folder
 from funnelkit.sources.tables import read_raw, write_table, written
 from funnelkit.sources.versions import new_version
 
 LOADED = "loaded"
-SENT_IDS = 1_000_000
-"""Unknown user ids that go to all executors; if there are more, rows are shuffled to them."""
 
 
 def _later(order: str, *keys: str) -> Column:
@@ -56,15 +55,8 @@ def judge_dated(raw: DataFrame, key: str, time: str) -> DataFrame:
 
 
 def with_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Set aside rows to load whose user isn't among ``users``.
-
-    The ids are reduced to one row each before they meet the users, so a user with very
-    many rows costs no more than others; what then meets the rows are the unknown ids.
-    """
-    ids = rows.where("outcome is null and user_id is not null").select("user_id").distinct()
-    unknown = written(ids.join(users.select("user_id"), "user_id", "left_anti").withColumn("_unknown", F.lit(True)), "unknown-users")
-    if unknown.count() <= SENT_IDS:
-        unknown = F.broadcast(unknown)
+    """Set aside rows to load whose user isn't among ``users``."""
+    unknown = unknown_keys(rows.where("outcome is null"), users).withColumn("_unknown", F.lit(True))
     outcome = F.coalesce("outcome", F.when(F.col("_unknown"), "unknown_user"))
     return rows.join(unknown, "user_id", "left").withColumn("outcome", outcome).select(*rows.columns)
 
@@ -76,9 +68,9 @@ def load_warehouse(spark: SparkSession, raw_dir: str, folder: str) -> DataFrame:
     known = users.where("outcome is null")
     judged = {
         "users": users,
-        "events": written(with_known_users(judge_events(raw["events"]), known), "judged-events"),
-        "sessions": written(with_known_users(judge_dated(raw["sessions"], "session_id", "session_start"), known), "judged-sessions"),
-        "payments": written(with_known_users(judge_dated(raw["payments"], "payment_id", "payment_date"), known), "judged-payments"),
+        "events": with_known_users(written(judge_events(raw["events"]), "judged-events"), known),
+        "sessions": with_known_users(written(judge_dated(raw["sessions"], "session_id", "session_start"), "judged-sessions"), known),
+        "payments": with_known_users(written(judge_dated(raw["payments"], "payment_id", "payment_date"), "judged-payments"), known),
     }
     cleaners = {
         "users": cleaning.clean_users,

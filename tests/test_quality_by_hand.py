@@ -28,6 +28,16 @@ def test_keys_that_are_missing_or_repeated(raw):
     assert sorted(found, key=str) == sorted([("u", 1, 2), ("u", None, 2), ("e", 1, 2), ("e", None, 1)], key=str)
 
 
+@pytest.mark.parametrize("sent", [1_000_000, 0])
+def test_rows_without_their_user(raw, monkeypatch, sent):
+    monkeypatch.setattr(quality, "SENT_KEYS", sent)
+    users, events = raw
+    found = rows(quality.foreign_key_audit({"e": (events, "event_id")}, users))
+    assert sorted(found, key=str) == sorted([("e", 6, 3), ("e", 7, 3), ("e", None, 3)], key=str)
+    assert sorted(rows(quality.foreign_key_audit({"e": (events, "event_id")}, users.where("user_id = 2"))), key=str) == sorted(
+        [("e", 1, 1), ("e", 1, 1), ("e", 2, 1), ("e", 3, 1), *found], key=str)
+
+
 def test_types_that_are_too_long(raw):
     assert rows(quality.length_audit(raw[1], "event_type", 30, "event_id")) == [(6, "x" * 31, 31)]
 

@@ -4,8 +4,7 @@ import os
 
 import pytest
 
-from funnelkit.operators import cleaning
-from funnelkit.plans import warehouse_job
+from funnelkit.operators import cleaning, quality
 from funnelkit.plans.warehouse_job import load_warehouse, warehouse_load_job
 from funnelkit.session import job_folder
 from funnelkit.sources.tables import read_clean, read_raw
@@ -21,7 +20,7 @@ def write(spark, folder, name, rows):
 
 @pytest.mark.parametrize("sent", [1_000_000, 0])
 def test_outcomes_by_hand(spark, scratch, monkeypatch, sent):
-    monkeypatch.setattr(warehouse_job, "SENT_IDS", sent)
+    monkeypatch.setattr(quality, "SENT_KEYS", sent)
     day = "2025-01-02"
     user = lambda i, date, seq: (i, date, "US", "mobile", "ads", "30", None, seq)
     write(spark, f"{scratch}/raw", "app_users", [user(1, day, 1), user(1, day, 2), user(2, "bad", 3), user(2, day, 4), user(None, day, 5), user(None, day, 6), user(3, day, 7)])
