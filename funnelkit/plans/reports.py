@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelkit.operators import (activation, behavior, cleaning, cohorts, dashboard, funnel, journeys, payers, quality,
+from funnelkit.operators import (activation, behavior, charges, cleaning, cohorts, dashboard, funnel, journeys, payers, quality,
                                  retries, revenue, segments)
 from funnelkit.plans.cleaned import CleanTables
 
@@ -314,6 +314,11 @@ def payer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.payer_cohort_retention(CleanTables(spark, data_dir).payments)
 
 
+def charge_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = CleanTables(spark, data_dir)
+    return charges.charge_matching(t.events, t.payments)
+
+
 def revenue_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     return payers.revenue_movement(CleanTables(spark, data_dir).payments)
 
