@@ -120,8 +120,9 @@ def simhash_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         map_batches(own, lambda b: {"doc": b["doc"], "print": np.array([fingerprint(t, shingle_words) for t in utf8(b["text"])], np.uint64).view(np.int64)}, f"doc {kind}, print bigint"),
         "fingerprints",
     )
-    roots = components(near_links(prints.select("print").distinct(), max_bits)).withColumnRenamed("node", "print")
+    # What rows are joined to is written first: a join of two plain scans can split a group that holds very many of them.
+    roots = written(components(near_links(prints.select("print").distinct(), max_bits)).withColumnRenamed("node", "print"), "roots")
     rooted = prints.join(roots, "print", "left").withColumn("root", F.coalesce("root", "print"))
-    least = rooted.groupBy("root").agg(F.min(F.struct(F.col("doc.id").isNull(), "doc")).getField("doc").alias("one"))
+    least = written(rooted.groupBy("root").agg(F.min(F.struct(F.col("doc.id").isNull(), "doc")).getField("doc").alias("one")), "keepers")
     out = rooted.join(least, "root")
     return out.select(F.col("doc.id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), F.col("one.id").alias("component_id"), "doc.text_hash", (F.col("doc") == F.col("one")).alias("keeper"))
