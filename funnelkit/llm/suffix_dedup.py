@@ -11,20 +11,23 @@ the work is cut down first without losing a match:
    only windows whose anchor occurs twice can repeat.  Neighbouring windows
    mostly share an anchor; together they form a span, one row of a table.
 2. Spans that are equal as a whole need no further comparison; those of one text are
-   settled before any row leaves it.
+   settled before any row leaves it.  They are known by a 128-bit BLAKE2 digest of
+   their bytes, as in content-addressed storage, so no copy of a text has to travel
+   to another one to be compared with it.
 3. One copy of each remaining span is sent to the task of its anchor, which sorts
    the suffixes that start in the span's windows.  Prefix polynomial hashes and a
    binary search give the common extension of two suffixes, so a comparison takes
    a logarithmic number of steps, inside a merge sort.  Neighbours in sorted order
    that agree in ``min_bytes`` bytes are compared byte by byte before they count.
 4. An anchor with very many different spans isn't sorted in one task: its windows
-   are counted by a 128-bit hash of their bytes instead.
+   are counted by the digests of their bytes instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +69,11 @@ class PrefixHashes:
         return (self.sums[start + length] - self.sums[start]) * self.inverse[start]
 
 
+def digests(pieces: Iterable[bytes]) -> np.ndarray:
+    """The 128-bit digest of each piece as two numbers."""
+    return np.frombuffer(b"".join([blake2b(piece, digest_size=16).digest() for piece in pieces]), np.int64).reshape(-1, 2)
+
+
 def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     n = len(x)
     blocks = np.concatenate([x, np.full(-n % width, MASK64, np.uint64)]).reshape(-1, width)
@@ -75,7 +83,7 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def find_spans(text: bytes, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
-    """The spans of a text: anchor hash, hash of the whole span, first window start, windows, anchor position."""
+    """The spans of a text: anchor hash, first window start, windows, anchor position."""
     found = []
     data = np.frombuffer(text, np.uint8)
     width = min_bytes - anchor_bytes + 1
@@ -89,26 +97,29 @@ def find_spans(text: bytes, min_bytes: int, anchor_bytes: int) -> tuple[np.ndarr
         first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         windows = np.diff(np.append(first, len(least)))
         place = (least[first] & low_bits).astype(np.int64)
-        whole = mix(hashes.of(first, windows - 1 + min_bytes) ^ windows.astype(np.uint64))
-        found.append((short[place], whole, first + at, windows, place + at))
+        found.append((short[place].view(np.int64), first + at, windows, place + at))
     if not found:
-        return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def settle(spans: tuple[np.ndarray, ...]) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, np.ndarray]]:
+def settle(text: bytes, spans: tuple[np.ndarray, ...], min_bytes: int) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, np.ndarray]]:
     """Settle what repeats inside one text, so that a phrase said a thousand times leaves as one row.
 
-    Returns each different span once, with the number of its occurrences, and the
-    window starts of those that occur again, as runs (first, windows).
+    Returns each different span once, with the two halves of its digest and the number
+    of its occurrences, and the window starts of those that occur again, as runs
+    (first, windows).
     """
-    anchor, whole, start, windows, place = spans
-    _, first, inverse, count = np.unique(mix(anchor) ^ whole, return_index=True, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(count[inverse] > 1)
+    anchor, start, windows, place = spans
+    digest = digests(text[a:b] for a, b in zip(start.tolist(), (start + windows - 1 + min_bytes).tolist()))
+    number: dict[tuple[int, int], int] = {}
+    which = np.array([number.setdefault(pair, len(number)) for pair in zip(*digest.T.tolist())], np.int64)
+    _, first, count = np.unique(which, return_index=True, return_counts=True)
+    again = np.flatnonzero(count[which] > 1)
     begin, end = start[again], start[again] + windows[again]
     new = np.concatenate([[True], begin[1:] != end[:-1]]) if len(again) else again.astype(bool)
     runs = begin[new], end[np.append(np.flatnonzero(new)[1:], len(again)) - 1] - begin[new] if len(again) else begin
-    return (anchor[first], whole[first], start[first], windows[first], place[first], count), runs
+    return (anchor[first], digest[first, 0], digest[first, 1], start[first], windows[first], place[first], count), runs
 
 
 def _common(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, limit: int) -> np.ndarray:
@@ -214,19 +225,18 @@ def _sort_spans(min_bytes: int):
 
 
 def _count_windows(spans: DataFrame, doc: str, min_bytes: int) -> DataFrame:
-    """The repeated windows of anchors with too many spans to sort, by counting hashes of their bytes."""
+    """The repeated windows of anchors with too many spans to sort, by counting digests of their bytes."""
 
-    def hashes_of(batch: pa.RecordBatch) -> dict:
+    def digests_of(batch: pa.RecordBatch) -> dict:
         rows, out = [], []
         for i, (piece, start) in enumerate(zip(batch["bytes"].to_pylist(), batch["start"].to_pylist())):
-            data = np.frombuffer(piece, np.uint8)
-            at = np.arange(len(data) - min_bytes + 1)
-            out.append((PrefixHashes(data).of(at, min_bytes), PrefixHashes(data ^ np.uint8(0xA5)).of(at, min_bytes), at + start))
+            at = np.arange(len(piece) - min_bytes + 1)
+            out.append((*digests(piece[k : k + min_bytes] for k in at).T, at + start))
             rows.append(np.full(len(at), i))
         one, two, begin = (np.concatenate(x) for x in zip(*out))
-        return {"doc": batch["doc"].take(pa.array(np.concatenate(rows))), "one": one.view(np.int64), "two": two.view(np.int64), "begin": begin}
+        return {"doc": batch["doc"].take(pa.array(np.concatenate(rows))), "one": one, "two": two, "begin": begin}
 
-    windows = map_batches(spans, hashes_of, f"doc {doc}, one bigint, two bigint, begin bigint")
+    windows = map_batches(spans, digests_of, f"doc {doc}, one bigint, two bigint, begin bigint")
     often = windows.groupBy("one", "two").count().where("count > 1").drop("count")
     return windows.join(often, ["one", "two"]).select("doc", "begin", (F.col("begin") + min_bytes).alias("end"))
 
@@ -240,21 +250,22 @@ def repeated_ranges(docs: DataFrame, min_bytes: int = 400, sorted_spans: int = S
     anchor_bytes = max(1, min_bytes // 3)
 
     def spans_of(batch: pa.RecordBatch) -> dict:
-        found, runs = zip(*(settle(find_spans(text, min_bytes, anchor_bytes)) for text in utf8(batch["text"])))
+        found, runs = zip(*(settle(text, find_spans(text, min_bytes, anchor_bytes), min_bytes) for text in utf8(batch["text"])))
         row = np.concatenate([np.repeat(np.arange(len(x)), [len(f[0]) for f in x]) for x in (found, runs)])
-        anchor, whole, start, windows, place, copies = (np.concatenate(x) for x in zip(*found))
+        anchor, whole, more, start, windows, place, copies = (np.concatenate(x) for x in zip(*found))
         first, length = (np.concatenate(x) for x in zip(*runs))
         known, blank = np.arange(len(row)) >= len(anchor), np.zeros(len(first), np.int64)
-        out = {k: np.concatenate([v.view(np.int64), blank]) for k, v in (("anchor", anchor), ("whole", whole), ("place", place), ("copies", copies))}
+        out = {k: np.concatenate([v, blank]) for k, v in (("anchor", anchor), ("whole", whole), ("more", more), ("place", place), ("copies", copies))}
         return {"doc": batch["doc"].take(pa.array(row)), "settled": known, "start": np.concatenate([start, first]), "windows": np.concatenate([windows, length])} | out
 
-    columns = f"doc {doc}, settled boolean, start bigint, windows bigint, anchor bigint, whole bigint, place bigint, copies bigint"
+    columns = f"doc {doc}, settled boolean, start bigint, windows bigint, anchor bigint, whole bigint, more bigint, place bigint, copies bigint"
     found = written(map_batches(docs, spans_of, columns), "spans")
     spans, settled = found.where("not settled").drop("settled"), found.where("settled")
-    repeated = spans.groupBy("anchor").agg(F.sum("copies").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
-    shared = written(spans.join(repeated.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchor"), "shared-spans")
-    copies = shared.groupBy("anchor", "whole").agg(F.sum("copies").alias("copies"), F.max("differ").alias("differ"), F.min(F.struct("doc", "start", "windows", "place")).alias("one"))
-    whole = shared.join(copies.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"])
+    differ = (F.min("whole") != F.max("whole")) | (F.min("more") != F.max("more"))
+    repeated = spans.groupBy("anchor").agg(F.sum("copies").alias("n"), differ.alias("differ"))
+    shared = written(spans.join(repeated.where("n > 1").select("anchor", "differ"), "anchor"), "shared-spans")
+    copies = shared.groupBy("anchor", "whole", "more").agg(F.sum("copies").alias("copies"), F.max("differ").alias("differ"), F.min(F.struct("doc", "start", "windows", "place")).alias("one"))
+    whole = shared.join(copies.where("copies > 1").select("anchor", "whole", "more"), ["anchor", "whole", "more"])
     whole = whole.select("doc", "start", "windows").unionByName(settled.select("doc", "start", "windows"))
     whole = whole.select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("windows") - 1 + min_bytes).alias("end"))
 
