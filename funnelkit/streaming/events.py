@@ -58,8 +58,12 @@ def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None
 
 
 def append_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Write one micro-batch's rows, replacing only the partitions this batch writes."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write one micro-batch's rows, replacing only the partitions this batch writes.
+
+    Rows of a partition are brought together first, so that a batch leaves few files in
+    each one; a partition with very many rows is still written by several tasks.
+    """
+    (df.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partitions).parquet(path))
 
 

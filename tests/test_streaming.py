@@ -6,16 +6,17 @@ import shutil
 import time
 
 import pytest
+from pyspark.sql import Row
 
 from funnelkit.operators import cleaning, funnel, revenue
 from funnelkit import schemas
 from funnelkit.sources.tables import read_raw
 from funnelkit.streaming.checkouts import OPEN_CHECKOUTS_SQL, open_checkout_stream
 from funnelkit.streaming.entries import STAGE_ENTRIES_SQL, stage_entry_stream
-from funnelkit.streaming.events import clean_event_stream
+from funnelkit.streaming.events import clean_event_stream, read_stored
 from funnelkit.streaming.funnel import funnel_stage_stream
 from funnelkit.streaming.payments import payment_summary_stream
-from funnelkit.streaming.users import user_merge_stream
+from funnelkit.streaming.users import DECISION_SCHEMA, ID_SLOTS, new_decisions, user_merge_stream
 from tests.helpers import assert_same_rows, data_dir, duck_rows, spark_rows
 
 
@@ -105,6 +106,26 @@ def test_user_merge_in_batches(spark, scratch, odd_raw, parts, first):
     assert_same_rows(spark_rows(result), spark_rows(expected))
 
 
+def test_user_merge_reads_only_decisions_on_neighbouring_ids(spark, scratch):
+    # Made-up signups: ids far apart, negative, null, and 5 beside one that shares its partition.
+    ids = [5, 5 + (ID_SLOTS << 20), 5 << 20, -1, None]
+    batches = [[(i, "2025-01-01") for i in ids], [(i, "2025-02-02") for i in [*ids, 6]]]
+    for n, signups in enumerate(batches):
+        rows = [Row(user_id=i, signup_date=day, load_seq=10 * n + k) for k, (i, day) in enumerate(signups)]
+        made = spark.createDataFrame([], schemas.RAW_TABLES["app_users"]).unionByName(
+            spark.createDataFrame(rows, "user_id long, signup_date string, load_seq long"), allowMissingColumns=True)
+        made.coalesce(1).write.parquet(f"{scratch}/staging/{n}")
+        deliver(glob.glob(f"{scratch}/staging/{n}/part-*.parquet"), f"{scratch}/src")
+        found = user_merge_stream(spark, f"{scratch}/src", f"{scratch}/out", pattern="*.parquet").collect()
+    assert {x.user_id: x.signup_date.month for x in found} == dict.fromkeys(ids, 1) | {6: 2} and len(found) == 6
+
+    history = read_stored(spark, f"{scratch}/out/decisions_by_id", DECISION_SCHEMA)
+    later = new_decisions(made.where("user_id = 6"), history, 2)
+    assert later.count() == 0
+    plan = later._jdf.queryExecution().executedPlan().toString()
+    assert "id_slot" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
 def forget_last_commit(checkpoint):
     """Drop the record of the last committed batch, as if the job had died before committing it."""
     last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda p: int(os.path.basename(p)))
