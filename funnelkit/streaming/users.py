@@ -36,6 +36,12 @@ def id_slot(user_id: str) -> Column:
     return F.coalesce(F.pmod(F.shiftright(user_id, 20), F.lit(ID_SLOTS)), F.lit(0)).cast("long")
 
 
+def earlier_on_same_ids(batch: DataFrame, history: DataFrame, batch_id: int) -> DataFrame:
+    """Rows of earlier batches in the partitions that the ids of this batch share; the others aren't read."""
+    slots = [row.slot for row in batch.select(id_slot("user_id").alias("slot")).distinct().collect()]  # ID_SLOTS at most
+    return history.where((F.col("batch_id") < batch_id) & F.col("id_slot").isin(slots))
+
+
 def clean_user_rows(raw: DataFrame) -> DataFrame:
     """Per-row user cleaning plus the ``accepted`` decision of that row."""
     device = F.lower(strip_spaces("device"))
@@ -54,8 +60,7 @@ def new_decisions(batch: DataFrame, history: DataFrame | None, batch_id: int) ->
     """Decisions for the ids of one batch that no earlier batch has decided."""
     firsts = dedup_keep_first(batch, ["user_id"], "load_seq")
     if history is not None:
-        slots = [row.slot for row in batch.select(id_slot("user_id").alias("slot")).distinct().collect()]  # ID_SLOTS at most
-        decided = history.where((F.col("batch_id") < batch_id) & F.col("id_slot").isin(slots)).select(F.col("user_id").alias("_decided"))
+        decided = earlier_on_same_ids(batch, history, batch_id).select(F.col("user_id").alias("_decided"))
         firsts = firsts.join(decided, firsts["user_id"].eqNullSafe(decided["_decided"]), "left_anti")
     return clean_user_rows(firsts).withColumn("id_slot", id_slot("user_id"))
 

@@ -7,12 +7,13 @@ import time
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from funnelkit.operators import cleaning, funnel, revenue
 from funnelkit import schemas
 from funnelkit.sources.tables import read_raw
 from funnelkit.streaming.checkouts import OPEN_CHECKOUTS_SQL, open_checkout_stream
-from funnelkit.streaming.entries import STAGE_ENTRIES_SQL, stage_entry_stream
+from funnelkit.streaming.entries import FIRST_DAYS, STAGE_ENTRIES_SQL, earlier_first_days, stage_entry_stream
 from funnelkit.streaming.events import clean_event_stream, read_stored
 from funnelkit.streaming.funnel import funnel_stage_stream
 from funnelkit.streaming.payments import payment_summary_stream
@@ -175,3 +176,28 @@ def test_stage_entries_move_to_earlier_days(spark, scratch):
     columns, expected = duck_rows(data_dir("odd"), STAGE_ENTRIES_SQL)
     assert result.columns == columns and len(expected) > 500
     assert_same_rows(spark_rows(result), expected)
+
+
+def test_stage_entries_compare_first_days_of_neighbouring_users_only(spark, scratch):
+    # Made-up events: none reaches a stage at first; then user 5 moves to an earlier day and a far user enters.
+    far = 5 + (7 << 20)
+    days = [
+        [(1, 5, "page_view", "2025-03-01", None)],
+        [(2, 5, "signup", "2025-03-04", None), (3, far, "signup", "2025-03-04", None)],
+        [(4, 5, "signup", "2025-03-02", None), (5, 5, "signup", "2025-03-09", None)],
+    ]
+    trends = []
+    for n, rows in enumerate(days):
+        spark.createDataFrame(rows, schemas.RAW_EVENTS).coalesce(1).write.parquet(f"{scratch}/staging/{n}")
+        deliver(glob.glob(f"{scratch}/staging/{n}/part-*.parquet"), f"{scratch}/src")
+        found = stage_entry_stream(spark, f"{scratch}/src", f"{scratch}/out", pattern="*.parquet").collect()
+        trends.append({x.day.day: x.new_users for x in found})
+    assert trends == [{}, {4: 2}, {2: 1, 4: 1}]
+
+    history = read_stored(spark, f"{scratch}/out/first_days", FIRST_DAYS)
+    reached = spark.sql("select 5L as user_id, stage, date'2025-03-01' as day from values ('signup') as t(stage)")
+    reached = reached.withColumn("stage", F.lit(history.first().stage))
+    moved = earlier_first_days(reached, history, 3)
+    assert [(x.day.day, x.before.day) for x in moved.collect()] == [(1, 2)]
+    plan = moved._jdf.queryExecution().executedPlan().toString()
+    assert "id_slot" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
