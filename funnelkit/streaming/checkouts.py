@@ -1,9 +1,9 @@
 """A follow-up list of users who began to pay but have not succeeded, kept up to date while events stream in.
 
-The state of a user lives in RocksDB.  Each payment event is an entry of its own there,
-so repeated deliveries are known however many events a user has, and a summary of the
-user holds what the list shows.  A success replaces all of it by a mark that stays:
-whatever arrives later, the user is off the list for good.
+Payment events are kept in a table that grows with the stream, partitioned by neighbouring
+users.  A micro-batch adds its own and works out the entries of its users from all they ever
+did: repeated deliveries count once, and a success takes a user off the list for good,
+whatever arrives later.
 
 Every micro-batch publishes the list anew: earlier rows of users without news, and the
 new rows of the others.  A batch that is replayed after a restart gives the same list.
@@ -11,98 +11,64 @@ new rows of the others.  A batch that is replayed after a restart gives the same
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from funnelkit.operators.cleaning import CLEAN_CTES_SQL
+from funnelkit.operators.cleaning import CLEAN_CTES_SQL, EVENT_KEY, dedup_keep_first
 from funnelkit.session import job_folder
 from funnelkit.sources.tables import table_path, write_table
 from funnelkit.sources.versions import current_version, new_version
-from funnelkit.streaming.common import run_to_end, state_on_disk, stream_raw
-from funnelkit.streaming.events import clean_event_rows
+from funnelkit.streaming.common import run_to_end, stream_raw
+from funnelkit.streaming.events import CLEAN_EVENT_COLUMNS, append_batch, clean_event_rows, read_stored
+from funnelkit.streaming.users import earlier_on_same_ids, id_slot
 
 ATTEMPT, FAILURE, SUCCESS = "payment_initiated", "payment_failed", "payment_success"
 LIST = ("user_id long, first_initiated timestamp_ntz, last_initiated timestamp_ntz, attempts long, failures long, "
         "last_value double")
-# Times are texts of one form here, which sort as times do.
-CHANGES = "user_id long, paid boolean, first string, last string, attempts long, failures long, last_value double"
-
-
-class Checkouts(StatefulProcessor):
-    """Follows the payment events of each user; returns a row for every user whose entry in the list changes."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.seen = handle.getMapState("seen", "event_type string, event_time string", "event_id long")
-        self.summary = handle.getValueState("summary", "paid boolean, first string, last string, last_id long, "
-                                                       "attempts long, failures long, last_value double")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        before = self.summary.get() or (False, None, None, None, 0, 0, None)
-        paid, first, last, last_id, attempts, failures, value = before
-        for part in rows:
-            paid = paid or (part["event_type"] == SUCCESS).any()
-            if paid:
-                continue
-            for event_id, kind, time, new in part[["event_id", "event_type", "event_time", "event_value"]].itertuples(index=False):
-                known = self.seen.containsKey((kind, time))
-                if not known:
-                    self.seen.updateValue((kind, time), (int(event_id),))
-                if kind == FAILURE:
-                    failures += not known
-                    continue
-                attempts += not known
-                first = time if first is None or time < first else first
-                # Of repeated deliveries the one with the smallest id counts.
-                if last is None or time > last or time == last and event_id < last_id:
-                    last, last_id, value = time, int(event_id), None if pd.isna(new) else float(new)
-        if paid and not before[0]:
-            self.seen.clear()
-            self.summary.update((True, None, None, None, 0, 0, None))
-            yield self._row(key[0], True, None, None, 0, 0, None)
-        elif not paid:
-            self.summary.update((False, first, last, last_id, attempts, failures, value))
-        if attempts and not paid:
-            yield self._row(key[0], False, first, last, attempts, failures, value)
-
-    @staticmethod
-    def _row(user, paid, first, last, attempts, failures, value) -> pd.DataFrame:
-        return pd.DataFrame({"user_id": [user], "paid": [paid], "first": [first], "last": [last], "attempts": [attempts],
-                             "failures": [failures], "last_value": pd.Series([value], dtype="float64")})
-
-    def close(self) -> None:
-        pass
+PAYMENT_EVENTS = ("event_id long, user_id long, event_type string, event_time timestamp_ntz, event_value double, "
+                  "id_slot long, batch_id long")
+
+
+def open_checkouts(payments: DataFrame) -> DataFrame:
+    """The list that follows from all payment events of some users; of repeated deliveries the smallest id counts."""
+    events = dedup_keep_first(payments.select(*CLEAN_EVENT_COLUMNS), list(EVENT_KEY), "event_id")
+    attempted = F.when(F.col("event_type") == ATTEMPT, F.col("event_time"))
+    return events.groupBy("user_id").agg(
+        F.min(attempted).alias("first_initiated"), F.max(attempted).alias("last_initiated"), F.count(attempted).alias("attempts"),
+        F.count_if(F.col("event_type") == FAILURE).alias("failures"), F.max_by("event_value", attempted).alias("last_value"),
+        F.count_if(F.col("event_type") == SUCCESS).alias("successes"),
+    ).where("attempts > 0 and successes = 0").drop("successes")
 
 
 def start_open_checkouts(spark: SparkSession, source_dir: str, out_dir: str, pattern: str | None = None,
                          max_files_per_trigger: int | None = None):
-    payments = (clean_event_rows(stream_raw(spark, source_dir, "app_events", pattern, max_files_per_trigger))
-                .where(F.col("event_type").isin(ATTEMPT, FAILURE, SUCCESS) & F.col("user_id").isNotNull())
-                .withColumn("event_time", F.col("event_time").cast("string")))
-    changes = payments.groupBy("user_id").transformWithStateInPandas(Checkouts(), CHANGES, "Update", "None")
+    table = f"{out_dir}/payment_events"
     made: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        new = batch.where("not paid").select(
-            "user_id", F.col("first").cast("timestamp_ntz").alias("first_initiated"),
-            F.col("last").cast("timestamp_ntz").alias("last_initiated"), "attempts", "failures", "last_value")
-        if earlier := current_version(session, out_dir):
-            new = new.unionByName(read_open_checkouts(session, earlier).join(batch.select("user_id"), "user_id", "left_anti"))
+        arrived = clean_event_rows(batch).where(F.col("event_type").isin(ATTEMPT, FAILURE, SUCCESS) & F.col("user_id").isNotNull())
+        append_batch(arrived.select("*", id_slot("user_id").alias("id_slot"), F.lit(batch_id).cast("long").alias("batch_id")),
+                     table, ["id_slot", "batch_id"])
+
+        history = read_stored(session, table, PAYMENT_EVENTS)
+        payments = history.where(F.col("batch_id") == batch_id)
+        earlier = current_version(session, out_dir)
+        if earlier:
+            users = payments.select("user_id").distinct()
+            before = earlier_on_same_ids(payments, history, batch_id).join(users, "user_id", "left_semi")
+            unchanged = read_open_checkouts(session, earlier).join(users, "user_id", "left_anti")
+            new = open_checkouts(payments.unionByName(before)).unionByName(unchanged)
+        else:
+            new = open_checkouts(payments)
         with new_version(session, out_dir, made) as folder:
             write_table(new, folder, "open_checkouts")
-        batch.unpersist()
 
-    with state_on_disk(spark):
-        return (changes.writeStream.outputMode("update")
-                .option("checkpointLocation", f"{out_dir}/_checkpoints/checkouts")
-                .foreachBatch(publish)
-                .trigger(availableNow=True)
-                .start())
+    return (stream_raw(spark, source_dir, "app_events", pattern, max_files_per_trigger).writeStream
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/checkouts")
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start())
 
 
 def read_open_checkouts(spark: SparkSession, version: str) -> DataFrame:
@@ -118,7 +84,7 @@ def open_checkout_stream(spark: SparkSession, source_dir: str, out_dir: str, pat
 
 def open_checkouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the event log of ``data_dir`` into the list in its lasting folder."""
-    return open_checkout_stream(spark, data_dir, job_folder(spark, "open_checkouts", data_dir))
+    return open_checkout_stream(spark, data_dir, job_folder(spark, "payment_follow_up", data_dir))
 
 
 # Reference SQL (DuckDB) over the raw views, used by the tests.

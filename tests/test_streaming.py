@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from funnelkit.operators import cleaning, funnel, revenue
 from funnelkit import schemas
 from funnelkit.sources.tables import read_raw
-from funnelkit.streaming.checkouts import OPEN_CHECKOUTS_SQL, open_checkout_stream
+from funnelkit.streaming.checkouts import OPEN_CHECKOUTS_SQL, open_checkout_stream, open_checkouts
 from funnelkit.streaming.entries import FIRST_DAYS, STAGE_ENTRIES_SQL, earlier_first_days, stage_entry_stream
-from funnelkit.streaming.events import clean_event_stream, read_stored
+from funnelkit.streaming.events import clean_event_rows, clean_event_stream, read_stored
 from funnelkit.streaming.funnel import funnel_stage_stream
 from funnelkit.streaming.payments import payment_summary_stream
 from funnelkit.streaming.users import DECISION_SCHEMA, ID_SLOTS, new_decisions, user_merge_stream
@@ -164,6 +164,16 @@ def test_a_late_success_removes_a_user_for_good(spark, scratch):
     assert lists == [{1: (2, 2, 1, 0, 19.0), 2: (2, 2, 1, 0, None)}, {2: (2, 2, 1, 1, None)}, {2: (1, 2, 2, 1, None)}]
 
 
+def test_open_checkouts_are_worked_out_without_python(spark):
+    # Made-up events: user 1 repeats a delivery, user 2 succeeds before trying, user 3 only fails.
+    rows = [(4, 1, "payment_initiated", "2025-03-02", 5.0), (2, 1, "payment_initiated", "2025-03-02", None), (3, 1, "payment_failed", "2025-03-02", None),
+            (5, 2, "payment_success", "2025-03-01", 9.0), (6, 2, "payment_initiated", "2025-03-02", 9.0), (7, 3, "payment_failed", "2025-03-02", None)]
+    found = open_checkouts(clean_event_rows(spark.createDataFrame(rows, schemas.RAW_EVENTS)))
+    assert [(x.user_id, x.attempts, x.failures, x.last_value) for x in found.collect()] == [(1, 1, 1, None)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Python" not in plan and "Pandas" not in plan
+
+
 def test_stage_entries_move_to_earlier_days(spark, scratch):
     # The newest events come first, so that nearly every user moves to an earlier day.
     files = split_in_order(spark, "app_events", "event_time", 5, scratch)[::-1]
