@@ -31,9 +31,10 @@ def _encoded(c: Column) -> Column:
 
 
 def _decoded(c: Column) -> Column:
-    for text, code in reversed(TEXT_CODES):
-        c = F.replace(c, F.lit(code), F.lit(text))
-    return c
+    text = c
+    for plain, code in reversed(TEXT_CODES):
+        text = F.replace(text, F.lit(code), F.lit(plain))
+    return F.when(c.contains("\\"), text).otherwise(c)
 
 
 def csv_sink(df: DataFrame, path: str) -> None:

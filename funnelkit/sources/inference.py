@@ -11,7 +11,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from funnelkit.functions.parsing import parse_decimal, parse_timestamp, strip_spaces
+from funnelkit.functions.parsing import DECIMAL_SHAPE, TIMESTAMP_SHAPE, parse_decimal, parse_timestamp, strip_spaces, whole_text
 
 # Texts that stand for a missing value, by convention of the usual data tools.
 MISSING_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
@@ -23,24 +23,33 @@ KINDS = ("missing", "whole_numbers", "decimals", "times", "other_texts")
 WHOLE_DIGITS = r"^[+-]?([0-9]+)[.]?0*$|^[+-]?[.]0+$"
 
 
+def _digits(text: Column) -> Column:
+    """Text of the shape above as BIGINT; digits are converted as they are, because a double would round long ones."""
+    before = F.substring_index(text, ".", 1)
+    return F.when(before.isin("", "+", "-"), F.lit(0)).otherwise(before.try_cast("bigint"))
+
+
+def _whole(text: Column) -> Column:
+    """``parse_whole`` for text without outer white space."""
+    number = F.when(text.rlike("[eE]") & text.rlike(DECIMAL_SHAPE), text.try_cast("double"))
+    return F.when(text.rlike(WHOLE_DIGITS), _digits(text)).when(
+        F.rint(number) == number, number.try_cast("decimal(38,0)").try_cast("bigint"))
+
+
 def parse_whole(c: Column | str) -> Column:
     """Number text as BIGINT if it has no fraction (``4``, ``4.0``, ``1e3``) and fits; else NULL."""
-    text = strip_spaces(c)
-    # Digits are converted as they are, because a double would round long ones.
-    digits = F.regexp_replace(F.regexp_replace(text, r"[.]0*$", ""), r"^([+-]?)$", "0")
-    number = parse_decimal(text)
-    exact = number.try_cast("decimal(38,0)")
-    return F.when(text.rlike(WHOLE_DIGITS), digits.try_cast("bigint")).when(
-        text.rlike("[eE]") & (F.rint(number) == number), exact.try_cast("bigint"))
+    text = F.col(c) if isinstance(c, str) else c
+    return F.when(text.rlike(whole_text(WHOLE_DIGITS)), _digits(text)).otherwise(_whole(strip_spaces(text)))
 
 
-def _kind(c: str, missing: Sequence[str]) -> Column:
-    text, number = strip_spaces(c), parse_decimal(c)
-    return (F.when(F.col(c).isNull() | text.isin(list(missing)), KINDS[0])
-            .when(parse_whole(c).isNotNull(), KINDS[1])
-            .when(F.abs(number) < float("inf"), KINDS[2])
-            .when(parse_timestamp(c).isNotNull(), KINDS[3])
-            .otherwise(KINDS[4]))
+def _kind(text: Column, missing: Sequence[str]) -> Column:
+    """The place in KINDS of a text without outer white space."""
+    number = (F.when(_whole(text).isNotNull(), 1)
+              .when(F.abs(text.try_cast("double")) < float("inf"), 2).otherwise(4))
+    return (F.when(text.isNull() | text.isin(list(missing)), 0)
+            .when(text.rlike(DECIMAL_SHAPE), number)
+            .when(text.rlike(TIMESTAMP_SHAPE) & text.try_cast("timestamp_ntz").isNotNull(), 3)
+            .otherwise(4))
 
 
 def value_kinds(df: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataFrame:
@@ -49,15 +58,19 @@ def value_kinds(df: DataFrame, missing: Sequence[str] = MISSING_TOKENS) -> DataF
     Outer white space is ignored.  Values that are missing suit every type; a column with
     no others is text.
     """
-    kinds = df.select(*[_kind(f"`{c}`", missing).alias(c) for c in df.columns])
-    counts = kinds.agg(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), *[F.count_if(F.col(f"`{c}`") == k).alias(k) for k in KINDS])
-        for c in df.columns]).alias("columns"))
+    columns = F.array(*[F.lit(c) for c in df.columns])
+    # One value a row: an expression over all columns would be too long for the compiler.
+    values = df.unpivot([], [F.col(f"`{c}`") for c in df.columns], "column_name", "value").select("column_name", strip_spaces("value").alias("value"))
+    counted = values.select("column_name", _kind(F.col("value"), missing).alias("kind")).groupBy("column_name").agg(
+        *[F.count_if(F.col("kind") == i).alias(k) for i, k in enumerate(KINDS)])
+    # An empty table still has its columns.
+    names = df.sparkSession.range(1).select(F.explode(columns).alias("column_name"))
+    counts = names.join(counted, "column_name", "left").fillna(0).orderBy(F.array_position(columns, F.col("column_name")))
     whole, decimals, times, other = (F.col(k) for k in KINDS[1:])
     kind = (F.when((whole + decimals + times + other == 0) | (other > 0), "STRING")
             .when(times == 0, F.when(decimals == 0, "BIGINT").otherwise("DOUBLE"))
             .when(whole + decimals == 0, "TIMESTAMP_NTZ").otherwise("STRING"))
-    return counts.select(F.inline("columns")).select("column_name", kind.alias("inferred_type"), *KINDS)
+    return counts.select("column_name", kind.alias("inferred_type"), *KINDS)
 
 
 def convert_inferred(df: DataFrame, columns: Iterable[Row]) -> DataFrame:

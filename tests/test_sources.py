@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from funnelkit import schemas
 from funnelkit.sources import (csv_scan_inferred, csv_scan_typed, csv_sink, table_create, table_restage,
                                table_retype, table_scan)
+from funnelkit.sources.inference import value_kinds
 from funnelkit.sources.tables import read_raw
 from tests.helpers import assert_same_rows, data_dir, spark_rows
 
@@ -52,3 +53,11 @@ def test_table_create_declares_an_empty_table(spark, scratch):
     assert table_scan(spark, "declared_payments_check").count() == 0
     assert table_scan(spark, "declared_payments_check").schema.fieldNames() == schemas.CLEAN_PAYMENTS.fieldNames()
     spark.sql("DROP TABLE IF EXISTS declared_payments_check")
+
+
+def test_kinds_of_values_are_found_one_value_a_row(spark):
+    # Made-up texts: whole numbers in five forms, then a decimal, a number out of range and a time with a no-break space.
+    texts = ["4.", ".0", "-7\n", "1e3", "+9223372036854775807", "9223372036854775808", "1e999", "2025-01-02\u00a0", "2025-02-30", " NA "]
+    found = value_kinds(spark.createDataFrame([(t, None) for t in texts], "`a.b` string, empty string"))
+    assert [tuple(x) for x in found.collect()] == [("a.b", "STRING", 1, 5, 1, 1, 2), ("empty", "STRING", 10, 0, 0, 0, 0)]
+    assert "Expand" in found._jdf.queryExecution().optimizedPlan().toString()
