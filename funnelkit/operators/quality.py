@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.numeric import approx_distinct
-from funnelkit.operators.cleaning import CLEAN_CTES_SQL, EVENT_KEY, VALID_EVENT_TYPES
+from funnelkit.operators.cleaning import CLEAN_CTES_SQL, EVENT_KEY, VALID_EVENT_TYPES, parted_by_key
 
 USER_METRICS = ("rows", "null_signup_date", "null_age", "null_plan_type", "duplicate_user_ids")
 EVENT_METRICS = ("rows", "duplicates", "negative_values", "invalid_types")
@@ -36,13 +36,17 @@ def _user_counts(users: DataFrame) -> DataFrame:
 
 
 def _event_counts(events: DataFrame) -> DataFrame:
-    return events.agg(
-        F.count("*").alias("rows"),
-        surplus_rows(list(EVENT_KEY)).alias("duplicates"),
-        F.count_if(F.col("event_value") < 0).alias("negative_values"),
-        F.count_if(~F.coalesce(F.col("event_type").isin(list(VALID_EVENT_TYPES)), F.lit(False)))
-        .alias("invalid_types"),
-    )
+    """Counts of one side of the report.
+
+    Rows that are equal in the key are counted first, each part of the log for itself.
+    """
+    keys = list(EVENT_KEY)
+    by_key = events.select(*keys, "event_value").transform(parted_by_key).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.count_if(F.col("event_value") < 0).alias("negative"))
+    valid = F.coalesce(F.col("event_type").isin(list(VALID_EVENT_TYPES)), F.lit(False))
+    sums = {"rows": F.sum("n"), "duplicates": F.sum(F.col("n") - 1), "negative_values": F.sum("negative"),
+            "invalid_types": F.sum(F.when(~valid, F.col("n")))}
+    return by_key.agg(*[F.coalesce(total, F.lit(0)).alias(name) for name, total in sums.items()])
 
 
 def _before_after(before: DataFrame, after: DataFrame, metrics: Sequence[str]) -> DataFrame:

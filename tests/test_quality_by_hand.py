@@ -60,3 +60,11 @@ def test_counts_and_lists(raw):
     counts = rows(quality.event_type_counts(events))
     assert counts == [("signup", 3), ("Signup", 1), ("payment_failed", 1), ("trial_start", 1), ("x" * 31, 1), ("é" * 30, 1), (None, 1)]
     assert [x for x, in rows(quality.event_type_list(events))] == ["Signup", "payment_failed", "signup", "trial_start", "x" * 31, "é" * 30, None]
+
+
+def test_events_are_brought_together_by_key_before_they_are_grouped(raw):
+    """Otherwise a task would hold the keys of a whole input split in memory."""
+    _, events = raw
+    for found in (cleaning.clean_events(events), quality.events_quality(events, events)):
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "RepartitionByExpression [user_id" in plan
