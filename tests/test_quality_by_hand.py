@@ -68,3 +68,10 @@ def test_events_are_brought_together_by_key_before_they_are_grouped(raw):
     for found in (cleaning.clean_events(events), quality.events_quality(events, events)):
         plan = found._jdf.queryExecution().optimizedPlan().toString()
         assert "RepartitionByExpression [user_id" in plan
+
+
+def test_the_scorecard_counts_events_by_parts_of_their_keys(raw):
+    users, events = raw
+    card = quality.quality_scorecard({"users": quality.users_quality(users, users), "events": quality.events_quality(events, events)})
+    assert card._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression [user_id") == 2
+    assert {x.metric: x.before for x in card.collect() if x.table_name == "events"}["rows"] == events.count()
