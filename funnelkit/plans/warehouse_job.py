@@ -16,7 +16,7 @@ from funnelkit.functions.parsing import parse_timestamp
 from funnelkit.operators import cleaning
 from funnelkit.operators.quality import unknown_keys
 from funnelkit.session import job_folder
-from funnelkit.sources.tables import read_raw, write_table, written
+from funnelkit.sources.tables import read_clean, read_raw, write_table, written
 from funnelkit.sources.versions import new_version
 
 LOADED = "loaded"
@@ -27,14 +27,6 @@ def _later(order: str, *keys: str) -> Column:
     return F.row_number().over(Window.partitionBy(*keys).orderBy(order)) > 1
 
 
-def _keyed(rows: DataFrame, key: str) -> DataFrame:
-    """Set aside rows that cleaning keeps but whose key is missing or taken."""
-    free = F.col("outcome").isNull()
-    rows = rows.withColumn("_open", free).withColumn("_taken", _later(key, key, "_open"))
-    outcome = F.when(~free, F.col("outcome")).when(F.col(key).isNull(), "missing_key").when(F.col("_taken"), "repeated_key")
-    return rows.withColumn("outcome", outcome).drop("_open", "_taken")
-
-
 def judge_users(raw: DataFrame) -> DataFrame:
     """The raw users with the ``outcome`` of each; NULL for those to load."""
     rows = raw.withColumn("_later", _later("load_seq", "user_id"))
@@ -46,32 +38,46 @@ def judge_events(raw: DataFrame) -> DataFrame:
     rows = raw.withColumn("_time", parse_timestamp("event_time")).withColumn("_later", _later("event_id", "user_id", "event_type", "_time"))
     valid = F.coalesce(F.col("event_type").isin(list(cleaning.VALID_EVENT_TYPES)), F.lit(False))
     outcome = F.when(F.col("_time").isNull(), "invalid_time").when(F.col("_later"), "repeated").when(~valid, "invalid_type")
-    return _keyed(rows.withColumn("outcome", outcome).drop("_time", "_later"), "event_id")
+    return rows.withColumn("outcome", outcome).drop("_time", "_later")
 
 
-def judge_dated(raw: DataFrame, key: str, time: str) -> DataFrame:
+def judge_dated(raw: DataFrame, time: str) -> DataFrame:
     """Sessions and payments: cleaning drops only those without a valid time."""
-    return _keyed(raw.withColumn("outcome", F.when(parse_timestamp(time).isNull(), "invalid_time")), key)
+    return raw.withColumn("outcome", F.when(parse_timestamp(time).isNull(), "invalid_time"))
+
+
+def split_by_key(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Rows that each have a key of their own, and the others with the ``outcome`` of each.
+
+    Keys are counted by themselves.  Only rows whose key repeats are brought together and
+    sorted; the others, mostly nearly all, stay where they are.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    repeated = written(keyed.groupBy(key).count().where("count > 1").select(key), "repeated-keys")
+    # Written, so that all later steps agree on the row that has the key.
+    shared = written(keyed.join(repeated, key, "left_semi").withColumn("outcome", F.when(_later(key, key), "repeated_key")), "shared-keys")
+    missing = rows.where(F.col(key).isNull()).withColumn("outcome", F.lit("missing_key"))
+    return (keyed.join(repeated, key, "left_anti").unionByName(shared.where("outcome is null")),
+            missing.unionByName(shared.where("outcome is not null")))
 
 
-def with_known_users(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Set aside rows to load whose user isn't among ``users``."""
-    unknown = unknown_keys(rows.where("outcome is null"), users).withColumn("_unknown", F.lit(True))
-    outcome = F.coalesce("outcome", F.when(F.col("_unknown"), "unknown_user"))
-    return rows.join(unknown, "user_id", "left").withColumn("outcome", outcome).select(*rows.columns)
+def split_by_user(rows: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``users`` or of no user, and the others with their ``outcome``."""
+    unknown = written(unknown_keys(rows, users), "unknown-users")
+    return (rows.join(unknown, "user_id", "left_anti"),
+            rows.join(unknown, "user_id", "left_semi").withColumn("outcome", F.lit("unknown_user")))
 
 
 def load_warehouse(spark: SparkSession, raw_dir: str, folder: str) -> DataFrame:
     """Write the typed tables and, as ``<name>_rejects``, the raw rows left out; return the rows per table and outcome."""
     raw = {name: read_raw(spark, raw_dir, f"app_{name}") for name in ("users", "events", "sessions", "payments")}
-    users = written(judge_users(raw["users"]), "judged-users")
-    known = users.where("outcome is null")
     judged = {
-        "users": users,
-        "events": with_known_users(written(judge_events(raw["events"]), "judged-events"), known),
-        "sessions": with_known_users(written(judge_dated(raw["sessions"], "session_id", "session_start"), "judged-sessions"), known),
-        "payments": with_known_users(written(judge_dated(raw["payments"], "payment_id", "payment_date"), "judged-payments"), known),
+        "users": judge_users(raw["users"]),
+        "events": judge_events(raw["events"]),
+        "sessions": judge_dated(raw["sessions"], "session_start"),
+        "payments": judge_dated(raw["payments"], "payment_date"),
     }
+    keys = {"events": "event_id", "sessions": "session_id", "payments": "payment_id"}
     cleaners = {
         "users": cleaning.clean_users,
         "events": cleaning.clean_events,
@@ -81,10 +87,20 @@ def load_warehouse(spark: SparkSession, raw_dir: str, folder: str) -> DataFrame:
     }
     counts = []
     for name, rows in judged.items():
-        write_table(cleaners[name](rows.where("outcome is null").drop("outcome")), folder, name)
-        write_table(rows.where("outcome is not null"), folder, f"{name}_rejects")
-        outcome = F.coalesce("outcome", F.lit(LOADED)).alias("outcome")
-        counts.append(rows.groupBy(outcome).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "outcome", "rows"))
+        rows = written(rows, f"judged-{name}")
+        loaded, rejected = rows.where("outcome is null"), rows.where("outcome is not null")
+        if name == "users":
+            known = loaded
+        else:
+            loaded, keyless = split_by_key(loaded, keys[name])
+            loaded, strangers = split_by_user(loaded, known)
+            rejected = rejected.unionByName(keyless).unionByName(strangers)
+        write_table(cleaners[name](loaded.drop("outcome")), folder, name)
+        rejects = write_table(rejected, folder, f"{name}_rejects")
+        # Counted in the written tables, which takes no further pass over the exports.
+        outcomes = read_clean(spark, folder, name).select(F.lit(LOADED).alias("outcome")).unionByName(
+            spark.read.schema("outcome string").parquet(rejects))
+        counts.append(outcomes.groupBy("outcome").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table_name"), "outcome", "rows"))
     return reduce(DataFrame.unionByName, counts)
 
 

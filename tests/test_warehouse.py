@@ -5,7 +5,7 @@ import os
 import pytest
 
 from funnelkit.operators import cleaning, quality
-from funnelkit.plans.warehouse_job import load_warehouse, warehouse_load_job
+from funnelkit.plans.warehouse_job import load_warehouse, split_by_key, warehouse_load_job
 from funnelkit.session import job_folder
 from funnelkit.sources.tables import read_clean, read_raw
 from funnelkit.sources.versions import current_version, new_version
@@ -43,6 +43,23 @@ def test_outcomes_by_hand(spark, scratch, monkeypatch, sent):
     assert spark.read.parquet(f"{scratch}/out/events_rejects.parquet").count() == 7
 
 
+def test_outcomes_are_counted_in_the_written_tables(spark, scratch):
+    """Counting takes no further pass over the exports."""
+    plan = load_warehouse(spark, data_dir("sf0.001"), f"{scratch}/out")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Relation [outcome" in plan
+
+
+def test_rows_that_share_a_key_are_told_apart(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, "b", None), (2, "c", None), (None, "d", None), (None, "e", None)],
+                                 "event_id long, text string, outcome string")
+    loaded, rejected = split_by_key(rows, "event_id")
+    found = loaded.collect() + rejected.collect()
+    assert sorted(x.text for x in found) == list("abcde")
+    assert sorted((x.event_id or 0, x.outcome or "") for x in found) == [(0, "missing_key"), (0, "missing_key"), (1, ""), (1, "repeated_key"), (2, "")]
+    # Only rows whose key repeats are sorted, so what is read back has no window.
+    assert "Window" not in loaded._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_exports_are_loaded_with_keys_that_hold(spark):
     folder = data_dir("odd")
     found = sorted(map(tuple, warehouse_load_job(spark, folder).collect()))
